@@ -39,7 +39,7 @@ def nan_to_null(c) -> Column:
 def trunc_to_long(c) -> Column:
     """Truncate a double toward zero into a bigint; NaN and NULL give NULL."""
     col = nan_to_null(c)
-    return F.when(col.isNotNull(), F.try_cast(F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)), "bigint"))
+    return F.when(col.isNotNull(), F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)).try_cast("bigint"))
 
 
 def year_date_text(year) -> Column:

@@ -31,7 +31,7 @@ def coerce_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     Columns absent from ``df`` are skipped.
     """
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: nan_to_null(F.try_cast(strip_ws(F.col(c).cast("string")), "double")) for c in present})
+    return df.withColumns({c: nan_to_null(strip_ws(F.col(c).cast("string")).try_cast("double")) for c in present})
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
