@@ -100,3 +100,28 @@ def lookup_by_id(ids: DataFrame, df: DataFrame, id_col: str, id_key: str = "id",
     target = df.select(F.col(id_key).alias("_target_id"), *cols, F.lit(True).alias("found"))
     joined = ids.join(target, ids[id_col] == target["_target_id"], "left").drop("_target_id")
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
+
+
+def assign_ids(df: DataFrame, order: Sequence[Column], start, col: str = "new_id", partitions: int | None = None) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... in the total order ``order``.
+
+    Rows are range-partitioned by ``order`` and numbered within their
+    partition; each partition's offset comes from a table with one row per
+    partition (bounded by the partition count), so no single task ever sees
+    all rows. ``start`` may be a Python int or a one-value Column expression
+    already present as a literal.
+    """
+    from panelspark.session import cut_lineage
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    out = local.join(F.broadcast(offsets), "_part").withColumn(col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("bigint"))
+    return out.drop("_part", "_local", "_offset")
