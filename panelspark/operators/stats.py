@@ -188,3 +188,71 @@ def lag_regression(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFr
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(ok & (F.col("_syy") > 0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).alias("autocorr"),
     )
+
+
+def regression_band(df: DataFrame, keys: Sequence[str], x: str, y: str, n_boot: int = 1000, points: int = 100, level: float = 95.0, seed: int = 42) -> DataFrame:
+    """Bootstrap confidence band around the least-squares line of ``y`` on ``x``, per series.
+
+    Each of ``n_boot`` replicates redraws the series' (x, y) pairs with
+    replacement (indices from a seeded hash, so runs repeat exactly) and
+    fits a line; at ``points`` evenly spaced x values the band is the
+    ``(100 - level) / 2`` and ``(100 + level) / 2`` percentiles of the
+    replicate lines, interpolated linearly. A series' pairs (one per time
+    step) and its replicate lines (``n_boot``) are the only arrays held.
+    """
+    xs, ys = F.col(x), F.col(y)
+    pairs = df.where(xs.isNotNull() & ys.isNotNull())
+    series = pairs.groupBy(*keys).agg(
+        F.collect_list(F.struct(xs.alias("x"), ys.alias("y"))).alias("_pts"),
+        F.min(xs).alias("_lo"),
+        F.max(xs).alias("_hi"),
+        F.regr_slope(ys, xs).alias("_slope"),
+        F.regr_intercept(ys, xs).alias("_icpt"),
+    ).where(F.size("_pts") >= 2)
+    reps = series.select(*keys, "_pts", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
+    n = F.size("_pts")
+    key_cols = [F.col(k) for k in keys]
+    draw = F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda j: F.element_at(F.col("_pts"), (F.pmod(F.xxhash64(F.lit(seed), *key_cols, F.col("_b"), j), n.cast("long")) + 1).cast("int")),
+    )
+    zero = F.struct(F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"), F.lit(0.0).alias("sxx"), F.lit(0.0).alias("sxy"))
+    sums = F.aggregate(
+        draw,
+        zero,
+        lambda acc, p: F.struct(
+            (acc["sx"] + p["x"]).alias("sx"),
+            (acc["sy"] + p["y"]).alias("sy"),
+            (acc["sxx"] + p["x"] * p["x"]).alias("sxx"),
+            (acc["sxy"] + p["x"] * p["y"]).alias("sxy"),
+        ),
+    )
+    fits = reps.select(*keys, n.cast("double").alias("_n"), sums.alias("_s"))
+    sxx_c = F.col("_s.sxx") - F.col("_s.sx") * F.col("_s.sx") / F.col("_n")
+    slope = F.when(sxx_c > 0, (F.col("_s.sxy") - F.col("_s.sx") * F.col("_s.sy") / F.col("_n")) / sxx_c)
+    fits = fits.select(*keys, slope.alias("slope"), ((F.col("_s.sy") - slope * F.col("_s.sx")) / F.col("_n")).alias("intercept"))
+    lines = fits.where(F.col("slope").isNotNull()).groupBy(*keys).agg(F.collect_list(F.struct("slope", "intercept")).alias("_lines"))
+    grid = series.join(lines, list(keys)).select(
+        *keys, "_lo", "_hi", "_slope", "_icpt", "_lines", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    )
+    xp = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / float(points - 1)
+    grid = grid.withColumn("x", xp)
+    preds = F.array_sort(F.transform(F.col("_lines"), lambda s: s["intercept"] + s["slope"] * F.col("x")))
+    grid = grid.withColumn("_p", preds)
+
+    def pct(q: float):
+        pos = (F.size("_p") - 1).cast("double") * (q / 100.0)
+        lo = F.floor(pos).cast("int")
+        hi = F.least(lo + 1, F.size("_p") - 1)
+        a, b = F.element_at("_p", lo + 1), F.element_at("_p", hi + 1)
+        return a + (b - a) * (pos - lo)
+
+    return grid.select(
+        *keys,
+        F.col("point").cast("int"),
+        "x",
+        (F.col("_icpt") + F.col("_slope") * F.col("x")).alias("fit"),
+        pct((100.0 - level) / 2.0).alias("lower"),
+        pct((100.0 + level) / 2.0).alias("upper"),
+        F.size("_p").alias("replicates"),
+    )

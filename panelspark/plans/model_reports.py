@@ -220,3 +220,63 @@ def cv_linear_r2(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     summary = per_fold.groupBy("country_id").agg(F.count("r2").cast("int").alias("folds_scored"), F.avg("r2").alias("mean_r2"))
     out = economies.join(summary, "country_id", "left")
     return out.select("country_id", F.coalesce(F.col("folds_scored"), F.lit(0)).alias("folds_scored"), "mean_r2")
+
+
+def _tuned(spark: SparkSession, data_dir: str, kind: str):
+    from panelspark.operators import trees as T
+
+    grid = T.TREE_GRID if kind == "tree" else T.FOREST_GRID
+    rows = _split(spark, data_dir)
+    train = S.assign_folds(rows.where(F.col("split") == "train"), KEYS, ORDER, 3)
+    rows = train.unionByName(rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int")))
+    preds = T.grid_predictions(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, kind, grid)
+    per_point, metrics = T.tune(preds, KEYS, NOTEBOOK_TARGET)
+    return per_point, metrics, T.grid_table(spark, grid)
+
+
+def fit_gdp_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per economy and grid point (depth 3/5/10/unlimited x minimum split 2/5/10), cross-validated R-squared.
+
+    Folds are three contiguous blocks of the training rows; the best point
+    is flagged and carries its RMSE and R-squared on the test rows after a refit.
+    """
+    per_point, metrics, grid = _tuned(spark, data_dir, "tree")
+    out = per_point.join(grid, "grid_id").join(metrics.drop("n_test"), ["country_id", "grid_id"], "left")
+    return out.select("country_id", "max_depth", "min_samples_split", "mean_cv_r2", "folds_scored", "is_best", F.col("rmse").alias("test_rmse"), F.col("r2").alias("test_r2"))
+
+
+def fit_gdp_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per economy and grid point (50/100 trees x depth unlimited/5/10, seed 42), cross-validated R-squared."""
+    per_point, metrics, grid = _tuned(spark, data_dir, "forest")
+    out = per_point.join(grid, "grid_id").join(metrics.drop("n_test"), ["country_id", "grid_id"], "left")
+    return out.select("country_id", "n_estimators", "max_depth", "mean_cv_r2", "folds_scored", "is_best", F.col("rmse").alias("test_rmse"), F.col("r2").alias("test_r2"))
+
+
+def compare_gdp_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per economy, test RMSE and R-squared of the linear model and the tuned tree and forest.
+
+    All three train on the same earliest 80% of rows; trees and forests are
+    tuned by three-fold contiguous cross-validation first.
+    """
+    rows = _split(spark, data_dir).withColumn("_fit", F.col("split") == "train")
+    fitted = M.fit_predict_groups(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, "_fit", carry=["year"])
+    ranks = fitted.groupBy("country_id").agg(F.max("fit_rank").alias("_rank"))
+    linear = M.regression_metrics(fitted.where(~F.col("_fit")), KEYS).join(ranks, "country_id")
+    linear = linear.select(
+        "country_id",
+        F.lit("Linear Regression").alias("model"),
+        F.col("n").alias("n_test"),
+        F.when(F.col("_rank") >= FULL_RANK, F.col("rmse")).alias("rmse"),
+        F.when(F.col("_rank") >= FULL_RANK, F.col("r2")).alias("r2"),
+        F.lit(None).cast("string").alias("params"),
+    )
+    parts = [linear]
+    for kind, label in (("tree", "Decision Tree"), ("forest", "Random Forest")):
+        _, metrics, grid = _tuned(spark, data_dir, kind)
+        named = metrics.join(grid, "grid_id")
+        params = F.to_json(F.struct(*[F.col(c) for c in grid.columns if c != "grid_id"]), {"ignoreNullFields": "false"})
+        parts.append(named.select("country_id", F.lit(label).alias("model"), "n_test", "rmse", "r2", params.alias("params")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -159,3 +159,9 @@ def gdp_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, the line of filled GDP on its previous-row value, and their correlation."""
     lagged = S.add_lags(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", [1])
     return A.lag_regression(lagged, KEYS, "gdp_lag_1", "gdp")
+
+
+def gdp_regression_band(spark: SparkSession, data_dir: str, n_boot: int = 1000) -> DataFrame:
+    """Per economy, the 95% bootstrap band around the line of filled GDP on its previous-row value."""
+    lagged = S.add_lags(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", [1])
+    return A.regression_band(lagged, KEYS, "gdp_lag_1", "gdp", n_boot=n_boot)
