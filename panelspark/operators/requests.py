@@ -37,11 +37,20 @@ def store_records(facts: DataFrame, countries: DataFrame, rates: DataFrame, docs
     return sql.unionByName(doc).withColumn("match_key", F.lower(F.col("Country")))
 
 
+REQUEST_COLS = ["request_id", "store", "kind", "country", "start_date", "end_date"]
+
+
 def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per request_id (copies are identical), with its stripped text and match key."""
-    reqs = requests.dropDuplicates(["request_id"])
+    """One row per request_id, with its stripped text and match key.
+
+    Rows sharing a request_id are exact copies, so the kind filter and the
+    column pruning go first and copies collapse in a hash aggregate with a
+    map-side partial step, instead of a sort-based "first row per id".
+    """
+    reqs = requests
     if kind is not None:
         reqs = reqs.where(F.col("kind") == kind)
+    reqs = reqs.select(*REQUEST_COLS).distinct()
     return reqs.withColumns({"request_country": strip_ws("country"), "match_key": name_key("country")})
 
 
