@@ -30,7 +30,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel with every numeric column interpolated within its series."""
-    return S.interpolate_linear(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC)
+    return S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC, "interpolate")
 
 
 def dedupe_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward then backward fill of every numeric column within each economy."""
-    filled = S.fill_forward_backward(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC)
+    filled = S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC)
     return filled.select("country_id", "year", *schemas.PANEL_NUMERIC)
 
 
