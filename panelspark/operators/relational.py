@@ -125,3 +125,40 @@ def assign_ids(df: DataFrame, order: Sequence[Column], start, col: str = "new_id
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = local.join(F.broadcast(offsets), "_part").withColumn(col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("bigint"))
     return out.drop("_part", "_local", "_offset")
+
+
+def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+    """Rows per group."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def average_by(df: DataFrame, keys: Sequence[str], measure: str, digits: int | None = None) -> DataFrame:
+    """Mean and count of non-NULL ``measure`` per group; ``digits`` rounds half to even."""
+    mean = F.avg(measure)
+    if digits is not None:
+        mean = F.bround(mean, digits)
+    present = df.where(F.col(measure).isNotNull())
+    return present.groupBy(*keys).agg(mean.alias(f"avg_{measure}"), F.count(F.lit(1)).alias("count"))
+
+
+def sort_series(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Ascending sort, for final output only."""
+    return df.orderBy(*cols)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows by ``order``."""
+    return df.orderBy(*order).limit(n)
+
+
+def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Append rows whose key is unseen: stored rows win, then the first incoming row by ``order``."""
+    from panelspark.operators.clean import dedupe_first
+
+    fresh = new_keys(dedupe_first(rows, key, order), target, key)
+    return target.unionByName(fresh.select(*target.columns))
+
+
+def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Insert or overwrite by key; every non-key column is replaced, NULLs included."""
+    return target.join(rows.select(*key), list(key), "left_anti").unionByName(rows.select(*target.columns))

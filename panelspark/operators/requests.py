@@ -156,3 +156,19 @@ def request_outcomes(requests: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("not_found")
     )
     return joined.withColumn("status", status).groupBy("store", "kind", "status").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def result_envelope(answers: DataFrame, keys=("request_id",), country: str = "request_country", order=("position",)) -> DataFrame:
+    """Pack each answer as {country, count, data}: one row per request with its records as a sorted array.
+
+    A request's records are bounded by one economy's records, so the array
+    stays small; requests without records get an empty ``data``.
+    """
+    fields = [c for c in RECORD_COLS]
+    rec = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in fields])
+    packed = answers.groupBy(*keys).agg(
+        F.first(country).alias("country"),
+        F.count(F.col("record_key")).alias("count"),
+        F.sort_array(F.collect_list(F.when(F.col("record_key").isNotNull(), rec))).alias("data"),
+    )
+    return packed.withColumn("data", F.transform("data", lambda r: r.dropFields(*order)))

@@ -24,3 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Idempotently declare the three typed relational tables as Parquet tables under ``location``."""
+    import os
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name in ("economies", "indicator_facts", "rate_facts"):
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TABLES[name].fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{os.path.join(location, name)}'")
