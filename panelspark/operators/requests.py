@@ -19,7 +19,7 @@ from panelspark import schemas
 from panelspark.functions import iso_date_year, name_key, strip_ws
 from panelspark.operators.documents import flatten_documents
 from panelspark.operators.relational import record_view
-from panelspark.session import broadcast_if_small
+from panelspark.session import is_small, spread
 
 RECORD_COLS = schemas.RECORD_NAMES + ["record_key"]
 
@@ -59,16 +59,35 @@ def _null_record_fields():
     return [F.lit(None).cast(dtypes.get(c, "double")).alias(c) for c in RECORD_COLS]
 
 
-def answer_history(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Every matching record of each history request, numbered by (Year, record_key)."""
+def _small(records: DataFrame, small: bool | None) -> bool:
+    return is_small(records) if small is None else small
+
+
+def _expanding_join(requests: DataFrame, records: DataFrame, on, how: str, small: bool | None = None) -> DataFrame:
+    """Join requests to many records each.
+
+    With a size-checked broadcast of the records, the requests are first
+    spread over all cores by request_id, since the join multiplies rows.
+    Otherwise both sides shuffle on the join key and adaptive execution
+    splits a hot key's partition.
+    """
+    if _small(records, small):
+        return spread(requests, "request_id").join(F.broadcast(records), on, how)
+    return requests.join(records, on, how)
+
+
+def answer_history(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
+    """Every matching record of each history request, numbered by (Year, record_key).
+
+    ``small`` says whether the records fit a broadcast; when None it is
+    checked by counting them.
+    """
     reqs = distinct_requests(requests, "history")
     w = Window.partitionBy("store", "match_key")
     numbered = records.withColumns(
         {"count": F.count(F.lit(1)).over(w), "position": F.row_number().over(w.orderBy(*_record_order())).cast("int")}
     )
-    joined = reqs.select("request_id", "store", "request_country", "match_key").join(
-        broadcast_if_small(numbered), ["store", "match_key"], "left"
-    )
+    joined = _expanding_join(reqs.select("request_id", "store", "request_country", "match_key"), numbered, ["store", "match_key"], "left", small)
     found = F.col("count").isNotNull()
     return joined.select(
         "request_id",
@@ -81,12 +100,13 @@ def answer_history(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def answer_latest(requests: DataFrame, records: DataFrame) -> DataFrame:
+def answer_latest(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
     """The latest matching record (largest Year, then smallest record_key) of each latest request."""
     reqs = distinct_requests(requests, "latest")
     w = Window.partitionBy("store", "match_key").orderBy(F.col("Year").desc_nulls_last(), F.col("record_key").asc())
     latest = records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    joined = reqs.select("request_id", "store", "match_key").join(broadcast_if_small(latest), ["store", "match_key"], "left")
+    right = F.broadcast(latest) if _small(latest, small) else latest
+    joined = reqs.select("request_id", "store", "match_key").join(right, ["store", "match_key"], "left")
     found = F.col("record_key").isNotNull()
     return joined.select("request_id", "store", F.when(found, "ok").otherwise("not_found").alias("status"), *RECORD_COLS)
 
@@ -97,7 +117,7 @@ def _range_bounds(reqs: DataFrame) -> DataFrame:
     return reqs.withColumns({"_start": start, "_end": end, "_valid": F.coalesce(valid, F.lit(False))})
 
 
-def answer_range(requests: DataFrame, records: DataFrame) -> DataFrame:
+def answer_range(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
     """Records of each range request whose Year lies within the request's years.
 
     Dates must both be strict YYYY-MM-DD with the end year not before the
@@ -112,7 +132,10 @@ def answer_range(requests: DataFrame, records: DataFrame) -> DataFrame:
         recs["Year"] >= valid["_start"],
         recs["Year"] <= valid["_end"],
     ]
-    hits = valid.alias("q").join(broadcast_if_small(recs).alias("r"), cond, "inner").select(
+    small = _small(recs, small)
+    left = spread(valid, "request_id") if small else valid
+    right = F.broadcast(recs) if small else recs
+    hits = left.alias("q").join(right.alias("r"), cond, "inner").select(
         "q.request_id", "q.store", "q.request_country", "q.start_date", "q.end_date", *[F.col(f"r.{c}") for c in RECORD_COLS]
     )
     per_request = Window.partitionBy("store", "request_id")
@@ -138,7 +161,7 @@ def answer_range(requests: DataFrame, records: DataFrame) -> DataFrame:
     return hits.select(*cols).unionByName(misses.select(*cols))
 
 
-def request_outcomes(requests: DataFrame, records: DataFrame) -> DataFrame:
+def request_outcomes(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
     """Number of distinct requests per (store, kind, answer status).
 
     Matching needs only each key's set of record years, a table with one
@@ -146,7 +169,8 @@ def request_outcomes(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     reqs = _range_bounds(distinct_requests(requests))
     keys = records.groupBy("store", "match_key").agg(F.array_distinct(F.collect_list("Year")).alias("_years"))
-    joined = reqs.join(broadcast_if_small(keys), ["store", "match_key"], "left")
+    right = F.broadcast(keys) if _small(keys, small) else keys
+    joined = reqs.join(right, ["store", "match_key"], "left")
     in_range = F.exists(F.col("_years"), lambda y: (y >= F.col("_start")) & (y <= F.col("_end")))
     matched = F.col("_years").isNotNull()
     status = (

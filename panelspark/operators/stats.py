@@ -149,7 +149,9 @@ def density_curve(df: DataFrame, keys: Sequence[str], cols: Sequence[str], point
         F.count("value").alias("n"), F.stddev_samp("value").alias("s"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
     stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    spaced = values.join(stats, group)
+    from panelspark.session import spread
+
+    spaced = spread(values.join(stats, group), *group)
     spaced = spaced.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / float(points - 1)
     z = (x - F.col("value")) / F.col("h")
@@ -209,7 +211,9 @@ def regression_band(df: DataFrame, keys: Sequence[str], x: str, y: str, n_boot:
         F.regr_slope(ys, xs).alias("_slope"),
         F.regr_intercept(ys, xs).alias("_icpt"),
     ).where(F.size("_pts") >= 2)
-    reps = series.select(*keys, "_pts", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
+    from panelspark.session import spread
+
+    reps = spread(series, *keys).select(*keys, "_pts", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
     n = F.size("_pts")
     key_cols = [F.col(k) for k in keys]
     draw = F.transform(

@@ -82,6 +82,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Beyond the bound the DataFrame is returned unchanged, and the join falls
     back to a shuffle join that adaptive execution can still split when skewed.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counted up to the bound only)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition by ``keys`` into at least one partition per core.
+
+    Used before a step whose output is much larger than its input (a join
+    that expands rows) or whose work is CPU-bound: adaptive execution sizes
+    partitions by the small input and would otherwise coalesce it into a
+    handful of tasks. A repartition with an explicit count is not coalesced.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys) if keys else df.repartition(n)
