@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans import api_reports, document_reports, oracle, panel_reports, relational_reports
+from panelspark.plans import api_reports, change_reports, document_reports, oracle, panel_reports, relational_reports
 from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
 REPORTS = {
@@ -29,6 +29,9 @@ REPORTS = {
     "gdp_lag_features": panel_reports.gdp_lag_features,
     "gdp_moving_averages": panel_reports.gdp_moving_averages,
     "series_latest": api_reports.series_latest,
+    "reconcile_layouts": document_reports.reconcile_layouts,
+    "preview_documents": document_reports.preview_documents,
+    "resolve_change_targets": change_reports.resolve_change_targets,
 }
 SQL = oracle.all_sql()
 
