@@ -94,7 +94,8 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     once and its JSON type read from it, so text that looks numeric is
     still text.
     """
-    rows = changes.dropDuplicates(["change_id"]).withColumn("_v", F.try_parse_json(F.col("body")))
+    # Rows sharing a change_id are exact copies; a hash aggregate drops them map-side.
+    rows = changes.distinct().withColumn("_v", F.try_parse_json(F.col("body")))
     rows = rows.withColumns({"_root": variant_type(F.col("_v")), **{f"_f_{f}": json_field(F.col("_v"), f) for f in BODY_FIELDS}})
     rows = rows.withColumns({f"_t_{f}": variant_type(_field_col(f)) for f in BODY_FIELDS})
     op, store = F.col("op"), F.col("store")

@@ -30,8 +30,12 @@ class LoadResult:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Strip text, turn NaN into NULL, truncate population and count exact copies once."""
-    return lines.dropDuplicates(LINE_ORDER).withColumns(
+    """Strip text, turn NaN into NULL, truncate population and count exact copies once.
+
+    Copies of a line are identical rows, so ``distinct`` (a hash aggregate
+    with a map-side partial step) removes them however many there are.
+    """
+    return lines.distinct().withColumns(
         {
             "country_name": strip_ws("country_name"),
             "currency": strip_ws("currency"),

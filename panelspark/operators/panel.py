@@ -32,7 +32,10 @@ def clean_panel(panel_rows: DataFrame) -> DataFrame:
     (year, file_name, line_no), so every per-series window that follows reuses
     the same exchange and sort instead of shuffling again.
     """
-    rows = strip_panel(panel_rows).where(F.col(SERIES_KEY).isNotNull() & F.col(TIME).isNotNull())
+    # Exact copies of a line are identical rows: a hash aggregate with a
+    # map-side partial step removes them before the shuffle, however many
+    # copies one line has.
+    rows = strip_panel(panel_rows.distinct()).where(F.col(SERIES_KEY).isNotNull() & F.col(TIME).isNotNull())
     w = Window.partitionBy(SERIES_KEY).orderBy(TIME, *LINE_ORDER)
     previous_year = F.lag(TIME).over(w)
     return (

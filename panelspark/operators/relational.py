@@ -90,9 +90,13 @@ def orphan_rows(facts: DataFrame, countries: DataFrame, key: str = "country_id")
 
 
 def duplicated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every row that shares ``key`` with another row of ``df``."""
-    w = Window.partitionBy(*key)
-    return df.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1).drop("_n")
+    """Every row that shares ``key`` with another row of ``df``.
+
+    Keys are counted with a partial aggregate and the repeated ones are
+    semi-joined back, so a key repeated very often never lands in one task.
+    """
+    repeated = df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    return df.join(repeated, list(key), "left_semi")
 
 
 def lookup_by_id(ids: DataFrame, df: DataFrame, id_col: str, id_key: str = "id", cols: Sequence[str] = ("country_id", "year")) -> DataFrame:

@@ -27,7 +27,7 @@ def validate_change_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_change_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids of relational patches and deletes resolved against the stored indicators."""
-    changes = _changes(spark, data_dir).dropDuplicates(["change_id"])
+    changes = _changes(spark, data_dir).distinct()
     targeted = changes.where((F.col("store") == "sql") & F.col("op").isin("patch", "delete")).select("change_id", "record_id")
     stored = read_table(spark, data_dir, "indicator_facts").select(F.col("id").alias("record_id"), "country_id", "year", F.lit(True).alias("found"))
     out = targeted.join(stored, "record_id", "left")

@@ -56,7 +56,7 @@ def panel_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: lines, repeats, lines without a key and revisions of earlier keys."""
     rows = _panel(spark, data_dir)
-    lines = rows.select(*LINE_ORDER, "country_id", "year").dropDuplicates(LINE_ORDER)
+    lines = rows.select(*LINE_ORDER, "country_id", "year").distinct()
     has_key = F.col("country_id").isNotNull() & F.col("year").isNotNull()
     keyed = lines.where(has_key)
     w = Window.partitionBy("country_id", "year").orderBy(*LINE_ORDER)
