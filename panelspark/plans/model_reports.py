@@ -11,7 +11,7 @@ from panelspark.operators import models as M
 from panelspark.operators import series as S
 from panelspark.operators.features import FeatureSpec, build_features, standardize
 from panelspark.plans.panel_reports import KEYS, ORDER, clean, interpolated_panel
-from panelspark.session import scratch_dir
+from panelspark.session import cut_lineage, scratch_dir
 from panelspark.sources import payloads as J
 from panelspark.sources.tables import read_table
 
@@ -52,7 +52,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, data_dir: str, bundle_dir: str | None = None):
     """Train the pooled linear GDP model, save it as a bundle and reload it from there."""
-    features = training_features(spark, data_dir)
+    # The feature windows feed the scaler, the QR pass and scoring: build them once.
+    features = cut_lineage(training_features(spark, data_dir))
     model = M.train_pipeline(features, GDP_SPEC)
     path = bundle_dir or scratch_dir(spark, "gdp-model")
     M.save_bundle(model, GDP_SPEC, path)
