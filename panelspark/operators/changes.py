@@ -194,6 +194,58 @@ def _null_safe_changed(new: Column, old: Column) -> Column:
 def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame, next_fact_id: int | None = None, next_rate_id: int | None = None) -> SqlResult:
     """Apply the relational changes of a change log to (economies, indicator_facts, rate_facts).
 
+    A patch or delete may name a row created earlier in the same log. Its
+    id can only be a created id if it is at most the largest stored id plus
+    the number of valid creates; the log is cut just before each such change
+    and the pieces are applied in order, each from the snapshot the previous
+    one produced, so every id a piece names is a stored id. Without such
+    changes (the usual case) the whole log is one set-based pass.
+    """
+    if next_fact_id is None:
+        next_fact_id = (facts.agg(F.max("id")).first()[0] or 0) + 1
+    if next_rate_id is None:
+        next_rate_id = (rates.agg(F.max("id")).first()[0] or 0) + 1
+    sql = cut_lineage(changes.where(F.col("store") == "sql").distinct())
+    checked = validate_changes(sql)
+    n_creates = checked.where(F.col("is_valid") & (F.col("op") == "create")).count()
+    bound = next_fact_id - 1 + n_creates
+    stored_ids = facts.select(F.col("id").alias("record_id"))
+    suspects = (
+        checked.where(F.col("is_valid") & F.col("op").isin("patch", "delete") & (F.col("record_id") < next_fact_id + n_creates))
+        .join(stored_ids, "record_id", "left_anti")
+        .where(F.col("record_id") <= bound)
+        .select(*ORDER)
+        .distinct()
+        .orderBy(*ORDER)
+        .collect()
+    )
+    if not suspects:
+        return _apply_sql_pass(sql, economies, facts, rates, next_fact_id, next_rate_id)
+    def before(point) -> Column:
+        at, cid = F.lit(point[ORDER[0]]).cast("timestamp_ntz"), F.lit(point[ORDER[1]]).cast("bigint")
+        return (F.col(ORDER[0]) < at) | ((F.col(ORDER[0]) == at) & (F.col(ORDER[1]) < cid))
+
+    cuts = [None, *suspects, None]
+    statuses = None
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        piece = sql
+        if lo is not None:
+            piece = piece.where(~before(lo))
+        if hi is not None:
+            piece = piece.where(before(hi))
+        result = _apply_sql_pass(piece, economies, facts, rates, next_fact_id, next_rate_id)
+        economies, facts, rates = cut_lineage(result.economies), cut_lineage(result.indicator_facts), cut_lineage(result.rate_facts)
+        part = cut_lineage(result.statuses)
+        created = part.where(F.col("status") == "created").count()
+        next_fact_id += created
+        next_rate_id = max(next_rate_id, (rates.agg(F.max("id")).first()[0] or 0) + 1)
+        statuses = part if statuses is None else statuses.unionByName(part)
+    return SqlResult(statuses, economies, facts, rates)
+
+
+def _apply_sql_pass(changes: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame, next_fact_id: int | None = None, next_rate_id: int | None = None) -> SqlResult:
+    """One set-based pass over a log whose patches and deletes name only stored ids.
+
     Per (country_id, year): the first delete naming the stored row removes it
     (and its rates row); a create succeeds only while the key holds no row,
     so it is 'duplicate' before that delete and after the first successful

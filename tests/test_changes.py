@@ -152,3 +152,27 @@ def test_document_patch_creates_null_group(spark):
     out = result.documents.collect()
     assert len(out) == 1 and out[0].country_name == "Mu" and out[0].country_id is None
     assert out[0].economic_indicators.gdp == 1.0 and out[0].trade is None and out[0].demographics is not None
+
+
+def test_log_naming_its_own_created_rows(spark):
+    econ = spark.createDataFrame([(1, "Atlantis", "Coin")], schemas.ECONOMIES)
+    facts = spark.createDataFrame([(10, 1, 2000, 5, *[1.0] * 19)], schemas.INDICATOR_FACTS)
+    rates = spark.createDataFrame([(3, 1, 2000, 1.0, 2.0)], schemas.RATE_FACTS)
+    rows = [
+        ("sql", "create", None, None, {"country_name": "Atlantis", "year": 2001, "ama_exchange_rate": 4.0}),
+        ("sql", "patch", 11, None, {"gdp": 7.0, "imf_exchange_rate": 5.0}),
+        ("sql", "delete", 11, None, None),
+        ("sql", "create", None, None, {"country_name": "atlantis", "year": 2001}),
+        ("sql", "patch", 11, None, {"gdp": 8.0}),
+        ("sql", "delete", 10, None, None),
+        ("sql", "create", None, None, {"country_name": "Atlantis", "year": 2000}),
+        ("sql", "patch", 12, None, {"gdp": 9.0}),
+        ("sql", "patch", 13, None, {"gdp": 9.0}),
+        ("sql", "delete", 14, None, None),
+    ]
+    log = _log(spark, rows)
+    result = C.apply_sql_changes(log, econ, facts, rates)
+    want_status, want_rows, want_rates, want_econ = sim.simulate_sql(_rows(log), _rows(econ), _rows(facts), _rows(rates))
+    assert {r["change_id"]: (r["op"], r["status"], r["record_id"]) for r in _rows(result.statuses)} == want_status
+    assert {r["id"]: r for r in _rows(result.indicator_facts)} == want_rows
+    assert {(r["country_id"], r["year"]): r for r in _rows(result.rate_facts)} == want_rates
