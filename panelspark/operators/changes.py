@@ -205,7 +205,7 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
         next_fact_id = (facts.agg(F.max("id")).first()[0] or 0) + 1
     if next_rate_id is None:
         next_rate_id = (rates.agg(F.max("id")).first()[0] or 0) + 1
-    sql = cut_lineage(changes.where(F.col("store") == "sql").distinct())
+    sql = cut_lineage(changes.where(F.col("store") == "sql"))
     checked = validate_changes(sql)
     n_creates = checked.where(F.col("is_valid") & (F.col("op") == "create")).count()
     bound = next_fact_id - 1 + n_creates
