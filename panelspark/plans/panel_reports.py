@@ -165,3 +165,20 @@ def gdp_regression_band(spark: SparkSession, data_dir: str, n_boot: int = 1000)
     """Per economy, the 95% bootstrap band around the line of filled GDP on its previous-row value."""
     lagged = S.add_lags(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", [1])
     return A.regression_band(lagged, KEYS, "gdp_lag_1", "gdp", n_boot=n_boot)
+
+
+def gdp_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year GDP growth per economy on the clean, unfilled panel, ranked within each year.
+
+    growth is gdp / previous row's gdp - 1 (rows, not calendar years; NULL
+    when either is NULL or the previous value is 0); rank 1 is the fastest
+    growing economy of the year, ties going to the smaller id.
+    """
+    lagged = S.add_lags(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", [1])
+    growth = F.when(F.col("gdp_lag_1") != 0, F.col("gdp") / F.col("gdp_lag_1") - 1.0)
+    rows = lagged.withColumn("growth", growth)
+    from panelspark.operators.relational import ranked
+
+    ranked_rows = ranked(rows.where(F.col("growth").isNotNull()), [F.col("growth").desc(), F.col("country_id").asc()], None, partition=["year"], rank_col="growth_rank")
+    out = rows.join(ranked_rows.select("country_id", "year", "growth_rank"), ["country_id", "year"], "left")
+    return out.select("country_id", "year", "gdp", F.col("gdp_lag_1").alias("previous_gdp"), "growth", F.col("growth_rank").cast("int"))

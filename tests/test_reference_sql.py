@@ -39,6 +39,7 @@ REPORTS = {
     "series_range": api_reports.series_range,
     "request_outcome_counts": api_reports.request_outcome_counts,
     "validate_change_bodies": change_reports.validate_change_bodies,
+    "gdp_growth_by_year": panel_reports.gdp_growth_by_year,
 }
 SQL = oracle.all_sql()
 
