@@ -67,9 +67,8 @@ def build_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -
     counts Monday as 0. Rows missing any feature or the target are dropped.
     """
     keys, order = list(spec.keys), list(spec.order or (spec.date_col,))
-    filled = S.fill_forward_backward(df, keys, order, [*spec.base_features, spec.target])
-    lagged = S.add_lags(filled, keys, order, spec.target, spec.lags)
-    averaged = S.add_moving_averages(lagged, keys, order, spec.target, spec.windows)
+    filled = S.fill_series(df, keys, order, [*spec.base_features, spec.target])
+    averaged = S.lags_and_means(filled, keys, order, spec.target, spec.lags, spec.windows)
     dated = averaged.withColumns(
         {"day_of_week": F.weekday(spec.date_col).cast("int"), "month": F.month(spec.date_col).cast("int")}
     )

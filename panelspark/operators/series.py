@@ -273,3 +273,57 @@ def fill_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     if method == "interpolate":
         return interpolate_linear(df, keys, order, cols)
     return fill_forward_backward(df, keys, order, cols)
+
+
+def lags_and_means_long(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), partitions: int | None = None) -> DataFrame:
+    """``add_lags`` and ``add_moving_averages`` for series too long for one task.
+
+    Rows are range-partitioned by (keys, order); each (partition, series)
+    segment computes its lags and trailing sums locally, and a table with
+    one row per segment hands it the last K values of the same series'
+    earlier segments (K is the largest lag or window minus one, so the
+    carried arrays are bounded by the parameters, not by the data).
+    """
+    keys, lags, windows = _check_keys(keys), list(lags), list(windows)
+    depth = max([*lags, *[n - 1 for n in windows], 1])
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _order_cols(order)
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id()))
+    seg = [*keys, "_part"]
+    w = Window.partitionBy(*seg).orderBy(*order_cols)
+    local = ranged.withColumns({"_lp": F.row_number().over(w) - 1, "_size": F.count(F.lit(1)).over(Window.partitionBy(*seg))})
+    tails = (
+        local.where(F.col("_lp") >= F.col("_size") - depth)
+        .groupBy(*seg)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("_lp").alias("i"), F.col(col).alias("v")))).alias("_tail"))
+        .select(*seg, F.transform("_tail", lambda t: t["v"]).alias("_tail"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(-depth, -1)
+    carried = F.flatten(F.collect_list("_tail").over(earlier))
+    carry = tails.select(*seg, carried.alias("_carry"))
+    carry = carry.withColumn("_carry", F.when(F.size("_carry") > depth, F.slice("_carry", -depth, depth)).otherwise(F.col("_carry")))
+    out = local.join(carry, seg, "left").withColumn("_carry", F.coalesce(F.col("_carry"), F.array().cast(f"array<{df.schema[col].dataType.simpleString()}>")))
+    lp, csize = F.col("_lp"), F.size("_carry")
+    exprs = {}
+    for k in lags:
+        from_carry = F.when(csize - (k - lp) >= 0, F.element_at("_carry", (csize - (k - lp) + 1).cast("int")))
+        exprs[f"{col}_lag_{k}"] = F.when(lp >= k, F.lag(col, k).over(w)).otherwise(from_carry)
+    for n in windows:
+        frame = w.rowsBetween(1 - n, 0)
+        need = F.greatest(F.lit(n - 1) - lp, F.lit(0))
+        part = F.when(need > 0, F.slice("_carry", F.greatest(csize - need + 1, F.lit(1)).cast("int"), F.least(need, csize).cast("int"))).otherwise(F.array())
+        carry_sum = F.aggregate(part, F.lit(0.0), lambda acc, v: acc + F.coalesce(v.cast("double"), F.lit(0.0)))
+        carry_cnt = F.size(F.filter(part, lambda v: v.isNotNull()))
+        total_cnt = F.count(col).over(frame) + carry_cnt
+        total_sum = F.coalesce(F.sum(col).over(frame), F.lit(0.0)) + carry_sum
+        exprs[f"{col}_ma_{n}"] = F.when(total_cnt == n, total_sum / n)
+    return out.withColumns(exprs).drop("_part", "_lp", "_size", "_carry")
+
+
+def lags_and_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), max_series_rows: int | None = LONG_SERIES_ROWS) -> DataFrame:
+    """Lags and trailing means of ``col``, choosing the plan by the longest series (one checked aggregate)."""
+    if max_series_rows is not None and longest_series(df, keys) > max_series_rows:
+        return lags_and_means_long(df, keys, order, col, lags, windows)
+    out = add_lags(df, keys, order, col, lags) if lags else df
+    return add_moving_averages(out, keys, order, col, windows) if windows else out

@@ -144,8 +144,7 @@ def score_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated panel with previous-row GDP and its five-row mean; incomplete rows dropped."""
     filled = interpolated_panel(spark, data_dir).select("country_id", "year", "population", "final_consumption_expenditure", "gdp")
-    lagged = S.add_lags(filled, KEYS, ORDER, "gdp", [1])
-    averaged = S.add_moving_averages(lagged, KEYS, ORDER, "gdp", [5])
+    averaged = S.lags_and_means(filled, KEYS, ORDER, "gdp", lags=[1], windows=[5])
     out = averaged.select("country_id", "year", "population", "gdp_lag_1", "gdp_ma_5", "final_consumption_expenditure", "gdp")
     return out.dropna(subset=[*NOTEBOOK_FEATURES, NOTEBOOK_TARGET])
 
