@@ -205,8 +205,7 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
         next_fact_id = (facts.agg(F.max("id")).first()[0] or 0) + 1
     if next_rate_id is None:
         next_rate_id = (rates.agg(F.max("id")).first()[0] or 0) + 1
-    sql = cut_lineage(changes.where(F.col("store") == "sql"))
-    checked = validate_changes(sql)
+    checked = cut_lineage(validate_changes(changes.where(F.col("store") == "sql")))
     n_creates = checked.where(F.col("is_valid") & (F.col("op") == "create")).count()
     bound = next_fact_id - 1 + n_creates
     stored_ids = facts.select(F.col("id").alias("record_id"))
@@ -220,7 +219,7 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
         .collect()
     )
     if not suspects:
-        return _apply_sql_pass(sql, economies, facts, rates, next_fact_id, next_rate_id)
+        return _apply_sql_pass(checked, economies, facts, rates, next_fact_id, next_rate_id)
     def before(point) -> Column:
         at, cid = F.lit(point[ORDER[0]]).cast("timestamp_ntz"), F.lit(point[ORDER[1]]).cast("bigint")
         return (F.col(ORDER[0]) < at) | ((F.col(ORDER[0]) == at) & (F.col(ORDER[1]) < cid))
@@ -228,7 +227,7 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
     cuts = [None, *suspects, None]
     statuses = None
     for lo, hi in zip(cuts[:-1], cuts[1:]):
-        piece = sql
+        piece = checked
         if lo is not None:
             piece = piece.where(~before(lo))
         if hi is not None:
@@ -243,8 +242,8 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
     return SqlResult(statuses, economies, facts, rates)
 
 
-def _apply_sql_pass(changes: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame, next_fact_id: int | None = None, next_rate_id: int | None = None) -> SqlResult:
-    """One set-based pass over a log whose patches and deletes name only stored ids.
+def _apply_sql_pass(checked: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame, next_fact_id: int | None = None, next_rate_id: int | None = None) -> SqlResult:
+    """One set-based pass over a validated log whose patches and deletes name only stored ids.
 
     Per (country_id, year): the first delete naming the stored row removes it
     (and its rates row); a create succeeds only while the key holds no row,
@@ -255,7 +254,6 @@ def _apply_sql_pass(changes: DataFrame, economies: DataFrame, facts: DataFrame,
     Rates are patched only where a rates row exists. New ids follow the
     largest stored id in log order of the successful creates.
     """
-    checked = cut_lineage(validate_changes(changes.where(F.col("store") == "sql")))
     valid = checked.where("is_valid")
     ind_fields = schemas.PATCH_INDICATOR_FIELDS
     rate_fields = schemas.PATCH_RATE_FIELDS
