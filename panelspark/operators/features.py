@@ -59,7 +59,7 @@ class FeatureSpec:
         return FeatureSpec(**{k: tuple(v) if isinstance(v, list) else v for k, v in raw.items()})
 
 
-def build_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+def build_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = (), long: bool | None = None) -> DataFrame:
     """Fill, lag, average and add calendar fields within each series; drop incomplete rows.
 
     Base features and the target are filled forward then backward within the
@@ -67,8 +67,8 @@ def build_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -
     counts Monday as 0. Rows missing any feature or the target are dropped.
     """
     keys, order = list(spec.keys), list(spec.order or (spec.date_col,))
-    filled = S.fill_series(df, keys, order, [*spec.base_features, spec.target])
-    averaged = S.lags_and_means(filled, keys, order, spec.target, spec.lags, spec.windows)
+    filled = S.fill_series(df, keys, order, [*spec.base_features, spec.target], long=long)
+    averaged = S.lags_and_means(filled, keys, order, spec.target, spec.lags, spec.windows, long=long)
     dated = averaged.withColumns(
         {"day_of_week": F.weekday(spec.date_col).cast("int"), "month": F.month(spec.date_col).cast("int")}
     )

@@ -260,15 +260,18 @@ def fill_long_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
     return bounds.withColumns(filled).drop(*helper)
 
 
-def fill_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Iterable[str], method: str = "ffill_bfill", max_series_rows: int | None = LONG_SERIES_ROWS) -> DataFrame:
+def fill_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Iterable[str], method: str = "ffill_bfill", max_series_rows: int | None = LONG_SERIES_ROWS, long: bool | None = None) -> DataFrame:
     """Fill gaps per series, choosing the plan by series length.
 
     Series up to ``max_series_rows`` rows (checked with one aggregate) use
     window functions over one exchange; longer ones use the segmented scan,
     so no task ever has to hold a whole hot series. ``None`` skips the check.
+    A caller that knows the answer (from a cheaper bound) passes ``long``.
     """
     cols = list(cols)
-    if max_series_rows is not None and longest_series(df, keys) > max_series_rows:
+    if long is None:
+        long = max_series_rows is not None and longest_series(df, keys) > max_series_rows
+    if long:
         return fill_long_series(df, keys, order, cols, method)
     if method == "interpolate":
         return interpolate_linear(df, keys, order, cols)
@@ -321,9 +324,11 @@ def lags_and_means_long(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     return out.withColumns(exprs).drop("_part", "_lp", "_size", "_carry")
 
 
-def lags_and_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), max_series_rows: int | None = LONG_SERIES_ROWS) -> DataFrame:
+def lags_and_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), max_series_rows: int | None = LONG_SERIES_ROWS, long: bool | None = None) -> DataFrame:
     """Lags and trailing means of ``col``, choosing the plan by the longest series (one checked aggregate)."""
-    if max_series_rows is not None and longest_series(df, keys) > max_series_rows:
+    if long is None:
+        long = max_series_rows is not None and longest_series(df, keys) > max_series_rows
+    if long:
         return lags_and_means_long(df, keys, order, col, lags, windows)
     out = add_lags(df, keys, order, col, lags) if lags else df
     return add_moving_averages(out, keys, order, col, windows) if windows else out

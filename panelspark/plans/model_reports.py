@@ -10,7 +10,7 @@ from panelspark.functions import iso_date_year
 from panelspark.operators import models as M
 from panelspark.operators import series as S
 from panelspark.operators.features import FeatureSpec, build_features, standardize
-from panelspark.plans.panel_reports import KEYS, ORDER, clean, interpolated_panel
+from panelspark.plans.panel_reports import KEYS, ORDER, clean, has_long_series, interpolated_panel
 from panelspark.session import cut_lineage, scratch_dir
 from panelspark.sources import payloads as J
 from panelspark.sources.tables import read_table
@@ -37,7 +37,7 @@ def _dated(df: DataFrame) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _dated(clean(spark, data_dir).select("country_id", "year", *GDP_SPEC.base_features, GDP_SPEC.target))
-    return build_features(rows, GDP_SPEC, keep=["year", "date"])
+    return build_features(rows, GDP_SPEC, keep=["year", "date"], long=has_long_series(spark, data_dir))
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def score_payloads_with(model, spec: FeatureSpec, payloads: DataFrame) -> DataFr
     """Score the latest complete row of every payload with a trained model."""
     rows, valid = payload_rows(payloads)
     payload_spec = FeatureSpec(keys=("payload_id",), date_col="date", order=("date", "_pos"))
-    features = build_features(rows, payload_spec, keep=["date", "_pos"])
+    # A payload's records all come from one JSON body, so its series is short by construction.
+    features = build_features(rows, payload_spec, keep=["date", "_pos"], long=False)
     used = features.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_used"))
     latest = S.latest_per_entity(features, ["payload_id"], [F.col("date").desc(), F.col("_pos").desc()])
     scored = M.predict(model, latest, spec).select("payload_id", F.year("date").alias("year"), "prediction")
@@ -144,7 +145,7 @@ def score_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated panel with previous-row GDP and its five-row mean; incomplete rows dropped."""
     filled = interpolated_panel(spark, data_dir).select("country_id", "year", "population", "final_consumption_expenditure", "gdp")
-    averaged = S.lags_and_means(filled, KEYS, ORDER, "gdp", lags=[1], windows=[5])
+    averaged = S.lags_and_means(filled, KEYS, ORDER, "gdp", lags=[1], windows=[5], long=has_long_series(spark, data_dir))
     out = averaged.select("country_id", "year", "population", "gdp_lag_1", "gdp_ma_5", "final_consumption_expenditure", "gdp")
     return out.dropna(subset=[*NOTEBOOK_FEATURES, NOTEBOOK_TARGET])
 

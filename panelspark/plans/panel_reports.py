@@ -28,9 +28,18 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_panel(_panel(spark, data_dir))
 
 
+def has_long_series(spark: SparkSession, data_dir: str) -> bool:
+    """Whether some economy has more landed lines than one task should sort.
+
+    Landed lines per economy bound its clean series from above, and counting
+    them reads one column, so the check never evaluates the cleaning window.
+    """
+    return S.longest_series(_panel(spark, data_dir).select("country_id"), KEYS) > S.LONG_SERIES_ROWS
+
+
 def interpolated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel with every numeric column interpolated within its series."""
-    return S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC, "interpolate")
+    return S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC, "interpolate", long=has_long_series(spark, data_dir))
 
 
 def dedupe_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +100,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward then backward fill of every numeric column within each economy."""
-    filled = S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC)
+    filled = S.fill_series(clean(spark, data_dir), KEYS, ORDER, schemas.PANEL_NUMERIC, long=has_long_series(spark, data_dir))
     return filled.select("country_id", "year", *schemas.PANEL_NUMERIC)
 
 
@@ -109,19 +118,19 @@ def fill_across_economies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP one, three and seven rows earlier, on the unfilled clean panel."""
-    out = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1, 3, 7])
+    out = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1, 3, 7], long=has_long_series(spark, data_dir))
     return out.select("country_id", "year", "gdp", "gdp_lag_1", "gdp_lag_3", "gdp_lag_7")
 
 
 def gdp_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing three- and seven-row GDP means including the current row, unfilled."""
-    out = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", windows=[3, 7])
+    out = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", windows=[3, 7], long=has_long_series(spark, data_dir))
     return out.select("country_id", "year", "gdp", "gdp_ma_3", "gdp_ma_7")
 
 
 def gdp_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled GDP and its five-row trailing mean per economy and year."""
-    out = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", windows=[5])
+    out = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", windows=[5], long=has_long_series(spark, data_dir))
     return out.select("country_id", "year", "gdp", "gdp_ma_5")
 
 
@@ -157,13 +166,13 @@ def measure_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, the line of filled GDP on its previous-row value, and their correlation."""
-    lagged = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1])
+    lagged = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1], long=has_long_series(spark, data_dir))
     return A.lag_regression(lagged, KEYS, "gdp_lag_1", "gdp")
 
 
 def gdp_regression_band(spark: SparkSession, data_dir: str, n_boot: int = 1000) -> DataFrame:
     """Per economy, the 95% bootstrap band around the line of filled GDP on its previous-row value."""
-    lagged = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1])
+    lagged = S.lags_and_means(interpolated_panel(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1], long=has_long_series(spark, data_dir))
     return A.regression_band(lagged, KEYS, "gdp_lag_1", "gdp", n_boot=n_boot)
 
 
@@ -174,7 +183,7 @@ def gdp_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     when either is NULL or the previous value is 0); rank 1 is the fastest
     growing economy of the year, ties going to the smaller id.
     """
-    lagged = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1])
+    lagged = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1], long=has_long_series(spark, data_dir))
     growth = F.when(F.col("gdp_lag_1") != 0, F.col("gdp") / F.col("gdp_lag_1") - 1.0)
     rows = lagged.withColumn("growth", growth)
     from panelspark.operators.relational import ranked
