@@ -16,8 +16,8 @@ from panelspark.sources import payloads as J
 from panelspark.sources.tables import read_table
 
 GDP_SPEC = FeatureSpec()
-NOTEBOOK_FEATURES = ["population", "gdp_lag_1", "gdp_ma_5", "final_consumption_expenditure"]
-NOTEBOOK_TARGET = "gdp"
+EXPLORATORY_FEATURES = ["population", "gdp_lag_1", "gdp_ma_5", "final_consumption_expenditure"]
+EXPLORATORY_TARGET = "gdp"
 # JSON record fields of a scoring payload and the panel column each one feeds.
 PAYLOAD_FIELDS = {
     "Population": "population",
@@ -142,21 +142,21 @@ def score_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_payloads_with(model, spec, read_table(spark, data_dir, "score_payloads"))
 
 
-def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploratory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated panel with previous-row GDP and its five-row mean; incomplete rows dropped."""
     filled = interpolated_panel(spark, data_dir).select("country_id", "year", "population", "final_consumption_expenditure", "gdp")
     averaged = S.lags_and_means(filled, KEYS, ORDER, "gdp", lags=[1], windows=[5], long=has_long_series(spark, data_dir))
     out = averaged.select("country_id", "year", "population", "gdp_lag_1", "gdp_ma_5", "final_consumption_expenditure", "gdp")
-    return out.dropna(subset=[*NOTEBOOK_FEATURES, NOTEBOOK_TARGET])
+    return out.dropna(subset=[*EXPLORATORY_FEATURES, EXPLORATORY_TARGET])
 
 
 def notebook_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's model inputs per economy and year, with GDP as target."""
-    return notebook_features(spark, data_dir)
+    """The exploratory GDP model's inputs per economy and year: population, previous GDP, five-row GDP mean, consumption; GDP as target."""
+    return exploratory_features(spark, data_dir)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.chronological_split(notebook_features(spark, data_dir), KEYS, ORDER, 0.8)
+    return S.chronological_split(exploratory_features(spark, data_dir), KEYS, ORDER, 0.8)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,18 +176,18 @@ def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_economy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A least-squares GDP model per economy on all its rows; its fitted values."""
-    rows = notebook_features(spark, data_dir).withColumn("_fit", F.lit(True))
-    fitted = M.fit_predict_groups(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, "_fit", carry=["year"])
+    rows = exploratory_features(spark, data_dir).withColumn("_fit", F.lit(True))
+    fitted = M.fit_predict_groups(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
     return fitted.select("country_id", "year", "gdp", "prediction")
 
 
-FULL_RANK = len(NOTEBOOK_FEATURES) + 1
+FULL_RANK = len(EXPLORATORY_FEATURES) + 1
 
 
 def holdout_linear_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy, fit on the earliest 80% of rows and score RMSE and R-squared on the rest."""
     rows = _split(spark, data_dir).withColumn("_fit", F.col("split") == "train")
-    fitted = M.fit_predict_groups(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, "_fit", carry=["year"])
+    fitted = M.fit_predict_groups(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
     counts = fitted.groupBy("country_id").agg(
         F.count_if(F.col("_fit")).alias("n_train"), F.count_if(~F.col("_fit")).alias("n_test"), F.max("fit_rank").alias("_rank")
     )
@@ -212,7 +212,7 @@ def cv_linear_r2(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """
     folds = _folds(spark, data_dir, k)
     tasks = folds.withColumn("cv_fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).withColumn("_fit", F.col("fold") != F.col("cv_fold"))
-    fitted = M.fit_predict_groups(tasks, ["country_id", "cv_fold"], NOTEBOOK_FEATURES, NOTEBOOK_TARGET, "_fit", carry=["year"])
+    fitted = M.fit_predict_groups(tasks, ["country_id", "cv_fold"], EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
     ranks = fitted.groupBy("country_id", "cv_fold").agg(F.max("fit_rank").alias("_rank"))
     scored = M.regression_metrics(fitted.where(~F.col("_fit")), ["country_id", "cv_fold"])
     per_fold = scored.join(ranks, ["country_id", "cv_fold"]).withColumn("r2", F.when(F.col("_rank") >= FULL_RANK, F.col("r2")))
@@ -229,8 +229,8 @@ def _tuned(spark: SparkSession, data_dir: str, kind: str):
     rows = _split(spark, data_dir)
     train = S.assign_folds(rows.where(F.col("split") == "train"), KEYS, ORDER, 3)
     rows = train.unionByName(rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int")))
-    preds = T.grid_predictions(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, kind, grid)
-    per_point, metrics = T.tune(preds, KEYS, NOTEBOOK_TARGET)
+    preds = T.grid_predictions(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, kind, grid)
+    per_point, metrics = T.tune(preds, KEYS, EXPLORATORY_TARGET)
     return per_point, metrics, T.grid_table(spark, grid)
 
 
@@ -259,7 +259,7 @@ def compare_gdp_models(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned by three-fold contiguous cross-validation first.
     """
     rows = _split(spark, data_dir).withColumn("_fit", F.col("split") == "train")
-    fitted = M.fit_predict_groups(rows, KEYS, NOTEBOOK_FEATURES, NOTEBOOK_TARGET, "_fit", carry=["year"])
+    fitted = M.fit_predict_groups(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
     ranks = fitted.groupBy("country_id").agg(F.max("fit_rank").alias("_rank"))
     linear = M.regression_metrics(fitted.where(~F.col("_fit")), KEYS).join(ranks, "country_id")
     linear = linear.select(

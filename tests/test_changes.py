@@ -71,6 +71,7 @@ def test_document_changes_match_simulator(spark, folder):
 
 
 def _log(spark, rows):
+    """A change log made up for the test, including deliberately malformed bodies."""
     base = dt.datetime(2026, 1, 5)
     data = [
         (i + 1, base + dt.timedelta(seconds=i), store, op, rid, did, None if body is None else (body if isinstance(body, str) else json.dumps(body)))

@@ -76,21 +76,21 @@ def test_pooled_model_matches_least_squares(spark, d):
             assert cid not in last.index and r["rows_used"] == 0
 
 
-def notebook_pandas(d):
+def exploratory_pandas(d):
     df = interpolated(d)
     g = df.groupby("country_id")["gdp"]
     df["gdp_lag_1"] = g.shift(1)
     df["gdp_ma_5"] = g.transform(lambda s: s.rolling(5, min_periods=5).mean())
-    return df.dropna(subset=MR.NOTEBOOK_FEATURES + ["gdp"]).reset_index(drop=True)
+    return df.dropna(subset=MR.EXPLORATORY_FEATURES + ["gdp"]).reset_index(drop=True)
 
 
 def test_per_economy_models(spark, d):
-    nb = notebook_pandas(d)
+    nb = exploratory_pandas(d)
     fit = MR.per_economy_linear_fit(spark, d).toPandas().set_index(["country_id", "year"]).sort_index()
     hold = MR.holdout_linear_gdp(spark, d).toPandas().set_index("country_id")
     cv = MR.cv_linear_r2(spark, d).toPandas().set_index("country_id")
     for cid, g in nb.groupby("country_id"):
-        x, y = g[MR.NOTEBOOK_FEATURES].to_numpy(float), g["gdp"].to_numpy(float)
+        x, y = g[MR.EXPLORATORY_FEATURES].to_numpy(float), g["gdp"].to_numpy(float)
         pred, _ = lstsq_fit(x, y)
         assert np.allclose(fit.loc[cid]["prediction"].to_numpy(), pred, rtol=1e-6)
         n = len(g)
