@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import changes as C
 from panelspark.operators.documents import unnest_groups
-from panelspark.session import scratch_dir
+from panelspark.session import cut_lineage, scratch_dir
 from panelspark.sources.sinks import read_snapshot, write_snapshot
 from panelspark.sources.tables import read_table
 
@@ -36,8 +36,10 @@ def resolve_change_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_created_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of valid relational creates resolved to stored economies or given new ids."""
-    checked = C.validate_changes(_changes(spark, data_dir))
-    creates = checked.where(F.col("is_valid") & (F.col("store") == "sql") & (F.col("op") == "create"))
+    # Materialise the validated log: fused into the grouping below, the
+    # validation expressions would exceed the generated-code size limit.
+    checked = cut_lineage(C.validate_changes(_changes(spark, data_dir).where(F.col("store") == "sql")))
+    creates = checked.where(F.col("is_valid") & (F.col("op") == "create"))
     resolved = C.resolve_countries(creates, read_table(spark, data_dir, "economies"))
     return resolved.select("name_key", "country_id", "currency", "is_new")
 
