@@ -168,7 +168,7 @@ def request_outcomes(requests: DataFrame, records: DataFrame, small: bool | None
     row per key, so no request is ever expanded into its records.
     """
     reqs = _range_bounds(distinct_requests(requests))
-    keys = records.groupBy("store", "match_key").agg(F.array_distinct(F.collect_list("Year")).alias("_years"))
+    keys = records.groupBy("store", "match_key").agg(F.collect_set("Year").alias("_years"))
     right = F.broadcast(keys) if _small(keys, small) else keys
     joined = reqs.join(right, ["store", "match_key"], "left")
     in_range = F.exists(F.col("_years"), lambda y: (y >= F.col("_start")) & (y <= F.col("_end")))
