@@ -12,3 +12,11 @@ declared with the DataFrame API so Catalyst plans it and executors run it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions run inside tasks (per-series fits, per-partition QR) are pickled
+# with this package's code, so executors need no installed copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
