@@ -31,7 +31,10 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     word = spans(starts, ends)
     neighbours = np.flatnonzero(doc[1:] == doc[:-1])
-    docs, hashes = [doc, doc[neighbours]], [word, mix(word[neighbours] * np.uint64(3) + word[neighbours + 1])]
+    left, right = word[neighbours], word[neighbours + 1]
+    # A word said twice in a row is one feature, whichever word it is.
+    pair = np.where(left == right, np.uint64(1), mix(left * np.uint64(3) + right))
+    docs, hashes = [doc, doc[neighbours]], [word, pair]
     for n in GRAM_BYTES:
         count = np.maximum(ends - starts - n + 1, 0)
         before = np.cumsum(count) - count
@@ -75,7 +78,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 5_000, width: int = 16, epochs: int = 12, rate: float = 2.0
+    documents: DataFrame, labels: DataFrame, max_rows: int = 5_000, width: int = 16, epochs: int = 5, rate: float = 4.0
 ) -> QualityModel:
     """Learn from at most ``max_rows`` labelled documents, each reduced to counts per bucket over its whole text.
 

@@ -31,19 +31,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** n modulo 2 ** 64, kept between calls."""
-    have = _powers.get(base)
-    if have is None or len(have) <= n:
-        steps = np.full(max(n + 1, CHUNK_BYTES + (CHUNK_BYTES >> 2)), base, np.uint64)
-        steps[0] = 1
-        have = np.multiply.accumulate(steps)
-        if len(have) <= 4 * CHUNK_BYTES:
-            _powers[base] = have
-    return have
+def _powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 .. base ** n modulo 2 ** 64."""
+    steps = np.full(n + 1, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 class SpanHash:
@@ -52,8 +46,8 @@ class SpanHash:
     def __init__(self, data: np.ndarray):
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power(_BASE, n)[:n], out=self.sums[1:])
-        self.back = _power(_INVERSE, n)
+        np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, n)[:n], out=self.sums[1:])
+        self.back = _powers(_INVERSE, n)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of data[start:end]; equal bytes have equal hashes wherever they lie."""
