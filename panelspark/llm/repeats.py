@@ -89,17 +89,26 @@ def repeat_groups(rights: list[bytes], lefts: list[bytes], length: int) -> Itera
             stack.append((shared[i], low))
 
 
-def reach(rights: list[bytes], lefts: list[bytes], length: int) -> list[int]:
-    """How far to the right each occurrence is part of a repeat of ``length`` bytes or more; 0 for none."""
+def reach(rights: list[bytes], lefts: list[bytes], length: int, order: list[tuple] | None = None) -> list[int]:
+    """How far to the right each occurrence is part of a repeat of ``length`` bytes or more; 0 for none.
+
+    With ``order``, only repeats of an earlier occurrence count.
+    """
     out = [0] * len(rights)
     for depth, members in repeat_groups(rights, lefts, length):
+        first = min(members, key=order.__getitem__) if order else None
         for m in members:
-            out[m] = max(out[m], depth)
+            if m != first:
+                out[m] = max(out[m], depth)
     return out
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """doc_id and the byte spans (low, high) around anchors that repeats of ``length`` bytes or more cover."""
+def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+    """doc_id and the byte spans (low, high) around anchors that repeats of ``length`` bytes or more cover.
+
+    With ``keep_first``, strings that occur for the first time, by doc_id and
+    place, are not covered.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +139,8 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(rows: list[tuple]) -> pa.RecordBatch:
             keys, lefts, rights = [r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows]
-            spans = zip(keys, reach(lefts, rights, length), reach(rights, lefts, length))
+            order = [(r[4]["doc_id"], r[4]["place"]) for r in rows] if keep_first else None
+            spans = zip(keys, reach(lefts, rights, length, order), reach(rights, lefts, length, order))
             found = [s for s in spans if s[1] or s[2]]
             kinds = (pa.string(), pa.int64(), pa.int64())
             return pa.record_batch([pa.array([f[i] for f in found], k) for i, k in enumerate(kinds)], ["surroundings", "left", "right"])
@@ -156,15 +166,19 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
 
     # Equal surroundings stand for one another: all their bytes repeat.
     distinct = around.groupBy("anchor", "surroundings").agg(
-        F.count("*").alias("n"), F.first("before").alias("before"), F.first("after").alias("after")
+        F.count("*").alias("n"),
+        F.first("before").alias("before"),
+        F.first("after").alias("after"),
+        F.min(F.struct("doc_id", "place")).alias("first"),
     )
     distinct = saved(distinct, "distinct-surroundings")
     full = distinct.where((F.col("n") > 1) & (F.length("before") + F.length("after") >= length))
-    full = full.select("surroundings", F.length("before").cast("long").alias("left"), F.length("after").cast("long").alias("right"))
-    sorted_rows = distinct.select("anchor", "surroundings", "before", "after").repartition("anchor").sortWithinPartitions("anchor")
-    part = sorted_rows.mapInArrow(measure, "surroundings string, left long, right long")
-    extent = full.union(part).groupBy("surroundings").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    spans = around.select("doc_id", "place", "surroundings").join(extent, "surroundings")
+    first = F.col("first") if keep_first else F.lit(None).cast(distinct.schema["first"].dataType)
+    full = full.select("surroundings", F.length("before").cast("long").alias("left"), F.length("after").cast("long").alias("right"), first.alias("stays"))
+    sorted_rows = distinct.select("anchor", "surroundings", "before", "after", "first").repartition("anchor").sortWithinPartitions("anchor")
+    part = sorted_rows.mapInArrow(measure, "surroundings string, left long, right long").withColumn("stays", F.lit(None))
+    spans = around.select("doc_id", "place", "surroundings").join(full.union(part), "surroundings")
+    spans = spans.where(F.col("stays").isNull() | (F.col("stays") != F.struct("doc_id", "place")))
     return spans.select("doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
 
 
@@ -179,15 +193,15 @@ def merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """doc_id, n_bytes, the removed byte spans and the kept bytes of every row of ``documents`` (doc_id, text).
 
     A byte is removed when a string of ``length`` bytes that covers it starts
-    anywhere else too, in the same document or another. A NULL text counts as
-    empty. Rows without an id keep their bytes and are not compared.
+    anywhere else too, in the same document or another; with ``keep_first``, when
+    it starts at an earlier place. A NULL text counts as empty. Rows without an id keep their bytes and are not compared.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(rows.where("doc_id IS NOT NULL"), length)
+    spans = repeated_spans(rows.where("doc_id IS NOT NULL"), length, keep_first)
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,6 +223,18 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
+def keep_first_of_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """``documents`` with their columns, and each repeated string of ``length`` bytes only where it stands first.
+
+    Letters that a removed span cuts in two go whole.
+    """
+    cut = without_repeats(documents, length, keep_first=True).where("size(removed) > 0").dropDuplicates(["doc_id"])
+    shorter = cut.select(F.col("doc_id").alias("_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
+    joined = documents.join(shorter, F.col("doc_id").cast("long") == F.col("_id"), "left")
+    text = F.coalesce(F.translate("_kept", "\ufffd", ""), "text").alias("text")
+    return joined.select(*(text if c == "text" else F.col(c) for c in documents.columns))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of every document lie in repeated strings of 400 bytes, and the digest of the rest."""
     cut = without_repeats(spark.read.parquet(os.path.join(data_dir, "documents.parquet")), length=400)
