@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelspark.llm.storage import saved
-from panelspark.llm.text import SpanHash, text_chunks
+from panelspark.llm.text import SpanHash, mix, text_chunks
 
 GRAM = 32
 _PLACE = (1 << 28) - 1
@@ -115,69 +116,63 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
             for row, data, offsets in text_chunks(batch.column(1)):
                 places, grams = anchors(data, offsets, length)
                 doc = np.searchsorted(offsets, places, "right") - 1
-                yield pa.record_batch([batch.column(0).take(pa.array(row + doc)), pa.array(grams.view(np.int64))], ["doc_id", "anchor"])
+                low, high = np.maximum(places - length + GRAM, offsets[doc]), np.minimum(places + length, offsets[doc + 1])
+                around = mix(SpanHash(data)(low, high) + (places - low).astype(np.uint64))
+                columns = [places - offsets[doc], grams.view(np.int64), around.view(np.int64), places - low, high - places]
+                names = ["doc_id", "place", "anchor", "around", "before", "after"]
+                yield pa.record_batch([batch.column(0).take(pa.array(row + doc)), *map(pa.array, columns)], names)
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "around", "before", "after", "doc_id", "place"]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
-                places, grams = anchors(data, offsets, length)
-                wanted = batch.column(2).slice(row, len(offsets) - 1).flatten()
-                chosen = np.isin(grams.view(np.int64), np.asarray(wanted))
-                places, grams = places[chosen], grams[chosen]
-                doc = np.searchsorted(offsets, places, "right") - 1
-                whole = data.tobytes()
-                low, high = np.maximum(places - length + GRAM, offsets[doc]), np.minimum(places + length, offsets[doc + 1])
-                columns = [
-                    batch.column(0).take(pa.array(row + doc)),
-                    pa.array(places - offsets[doc]),
-                    pa.array(grams.view(np.int64)),
-                    pa.array([whole[a:b][::-1] for a, b in zip(low.tolist(), places.tolist())], pa.binary()),
-                    pa.array([whole[a:b] for a, b in zip(places.tolist(), high.tolist())], pa.binary()),
-                ]
-                yield pa.record_batch(columns, ["doc_id", "place", "anchor", "before", "after"])
+            for doc, text, wanted in zip(*(batch.column(i) for i in range(3))):
+                data, rows = text.as_py().encode(), []
+                for w in wanted.as_py():
+                    at = w["place"]
+                    before, after = data[max(0, at - length + GRAM) : at][::-1], data[at : at + length]
+                    rows.append((w["anchor"], w["around"], before, after, doc.as_py(), at))
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(rows: list[tuple]) -> pa.RecordBatch:
-            keys, lefts, rights = [r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows]
-            order = [(r[4]["doc_id"], r[4]["place"]) for r in rows] if keep_first else None
-            spans = zip(keys, reach(lefts, rights, length, order), reach(rights, lefts, length, order))
-            found = [s for s in spans if s[1] or s[2]]
-            kinds = (pa.string(), pa.int64(), pa.int64())
-            return pa.record_batch([pa.array([f[i] for f in found], k) for i, k in enumerate(kinds)], ["surroundings", "left", "right"])
+            anchor, around, lefts, rights = (list(c) for c in list(zip(*rows))[:4])
+            order = [r[4:] for r in rows] if keep_first else None
+            spans = zip(anchor, around, reach(lefts, rights, length, order), reach(rights, lefts, length, order))
+            found = [s for s in spans if s[2] or s[3]]
+            return pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(4)], ["anchor", "around", "left", "right"])
 
         # Rows come sorted by anchor; one anchor's surroundings are held at a time.
         group: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if group and group[0][0] != row[0]:
-                    if len(group) > 1:
-                        yield settle(group)
+                    yield settle(group)
                     group = []
                 group.append(row)
-        if len(group) > 1:
+        if group:
             yield settle(group)
 
-    found = saved(documents.mapInArrow(find, "doc_id long, anchor long"), "anchors")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    listed = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted"))
-    around = documents.join(listed, "doc_id").mapInArrow(surround, "doc_id long, place long, anchor long, before binary, after binary")
-    name = F.md5(F.concat(F.lpad(F.length("before").cast("string"), 9, "0").cast("binary"), "before", "after"))
-    around = saved(around.withColumn("surroundings", name), "surroundings")
-
-    # Equal surroundings stand for one another: all their bytes repeat.
-    distinct = around.groupBy("anchor", "surroundings").agg(
-        F.count("*").alias("n"),
-        F.first("before").alias("before"),
-        F.first("after").alias("after"),
-        F.min(F.struct("doc_id", "place")).alias("first"),
+    columns = "doc_id long, place long, anchor long, around long, before long, after long"
+    found = saved(documents.mapInArrow(find, columns), "anchors")
+    # Equal surroundings stand for one another. Where an anchor has only equal ones, no text is needed.
+    group = Window.partitionBy("anchor")
+    classes = found.groupBy("anchor", "around").agg(
+        F.count("*").alias("n"), F.max("before").alias("before"), F.max("after").alias("after"), F.min(F.struct("doc_id", "place")).alias("first")
     )
-    distinct = saved(distinct, "distinct-surroundings")
-    full = distinct.where((F.col("n") > 1) & (F.length("before") + F.length("after") >= length))
-    first = F.col("first") if keep_first else F.lit(None).cast(distinct.schema["first"].dataType)
-    full = full.select("surroundings", F.length("before").cast("long").alias("left"), F.length("after").cast("long").alias("right"), first.alias("stays"))
-    sorted_rows = distinct.select("anchor", "surroundings", "before", "after", "first").repartition("anchor").sortWithinPartitions("anchor")
-    part = sorted_rows.mapInArrow(measure, "surroundings string, left long, right long").withColumn("stays", F.lit(None))
-    spans = around.select("doc_id", "place", "surroundings").join(full.union(part), "surroundings")
+    classes = classes.withColumn("mixed", F.min("around").over(group) < F.max("around").over(group)).where("mixed OR n > 1")
+    classes = saved(classes, "surroundings")
+    first = F.col("first") if keep_first else F.lit(None).cast(classes.schema["first"].dataType)
+    full = classes.where((F.col("n") > 1) & (F.col("before") + F.col("after") >= length))
+    full = full.select("anchor", "around", F.col("before").alias("left"), F.col("after").alias("right"), first.alias("stays"))
+
+    wanted = F.struct(F.col("first.place").alias("place"), "anchor", "around")
+    listed = classes.where("mixed").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(wanted).alias("wanted"))
+    texts = documents.join(listed, "doc_id").select("doc_id", "text", "wanted")
+    texts = texts.mapInArrow(surround, "anchor long, around long, before binary, after binary, doc_id long, place long")
+    part = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(measure, "anchor long, around long, left long, right long")
+    extent = full.union(part.withColumn("stays", F.lit(None)))
+    spans = found.select("doc_id", "place", "anchor", "around").join(extent, ["anchor", "around"])
     spans = spans.where(F.col("stays").isNull() | (F.col("stays") != F.struct("doc_id", "place")))
     return spans.select("doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
 
