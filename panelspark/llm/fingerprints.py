@@ -86,6 +86,8 @@ def beside_next(documents: DataFrame, slices: int) -> DataFrame:
     stay = F.struct(own.alias("slice"), F.lit(False).alias("tail"))
     back = F.struct(F.pmod(own - 1, F.lit(len(bounds))).alias("slice"), F.lit(True).alias("tail"))
     dealt = rows.select("doc_id", "text", F.inline(F.when(F.col("doc_id").isin(bounds), F.array(stay, back)).otherwise(F.array(stay))))
+    # A partition for each range keeps the word counts of its texts in memory.
+    dealt = dealt.repartition(slices, "slice")
     order = Window.partitionBy("slice").orderBy("tail", "doc_id", F.xxhash64("text"))
     return dealt.withColumn("next", F.lead("text").over(order)).withColumn("place", F.row_number().over(order))
 
