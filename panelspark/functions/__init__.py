@@ -2,6 +2,7 @@
 
 from panelspark.functions.columns import (
     WHITE_SPACE_CLASS,
+    decimal_text,
     iso_date_year,
     name_key,
     nan_to_null,

@@ -52,3 +52,9 @@ def iso_date_year(c) -> Column:
     text = _col(c)
     valid_shape = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(valid_shape, F.year(F.try_to_date(text, "yyyy-MM-dd")))
+
+
+def decimal_text(text: Column) -> Column:
+    """A double from text that is a decimal number after trimming, exponent allowed; NULL for other text such as ``12d`` or ``0x10``."""
+    bare = strip_ws(text)
+    return F.when(bare.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), bare.try_cast("double"))

@@ -23,7 +23,7 @@ from panelspark.session import broadcast_if_small
 from panelspark.session import cut_lineage
 from panelspark.sources.payloads import json_field, variant_type
 
-DOC_ID_PATTERN = r"^[0-9A-Fa-f]{24}$"
+DOC_ID_PATTERN = r"^[0-9A-Fa-f]{24}\z"
 # Patch fields and the nested (group, field) they set in a document.
 DOC_PATCH_PATHS = {
     "population": ("demographics", "population"),
@@ -109,7 +109,7 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     rows = rows.withColumns(
         {
             "name": F.when(_type_col("country_name") == "STRING", strip_ws(F.try_variant_get(_field_col("country_name"), "$", "string"))),
-            "_cur": F.when(_type_col("currency") == "STRING", strip_ws(F.try_variant_get(_field_col("currency"), "$", "string"))),
+            "_cur": F.when(_type_col("currency") == "STRING", F.try_variant_get(_field_col("currency"), "$", "string")),
             "_year": F.when(_is_number_type(_type_col("year")), F.try_variant_get(_field_col("year"), "$", "double")),
             **{f"v_{f}": F.when(_is_number_type(_type_col(f)), F.try_variant_get(_field_col(f), "$", "double")) for f in NUMBER_FIELDS},
         }

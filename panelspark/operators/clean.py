@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions import nan_to_null, strip_ws
+from panelspark.functions import decimal_text, nan_to_null, strip_ws
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def coerce_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     Columns absent from ``df`` are skipped.
     """
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: nan_to_null(strip_ws(F.col(c).cast("string")).try_cast("double")) for c in present})
+    return df.withColumns({c: decimal_text(F.col(c).cast("string")) for c in present})
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

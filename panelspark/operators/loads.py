@@ -50,7 +50,7 @@ def split_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (
         F.when(F.col("country_id").isNull(), "missing_country_id")
         .when(F.col("year").isNull(), "missing_year")
-        .when(F.col("country_name").isNull() | (F.col("country_name") == ""), "missing_name")
+        .when(F.col("country_name").isNull(), "missing_name")
         .when(F.length("country_name") > schemas.MAX_NAME_LENGTH, "name_too_long")
     )
     tagged = lines.withColumn("reason", reason)

@@ -179,11 +179,13 @@ def gdp_regression_band(spark: SparkSession, data_dir: str, n_boot: int = 1000)
 def gdp_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year GDP growth per economy on the clean, unfilled panel, ranked within each year.
 
-    growth is gdp / previous row's gdp - 1 (rows, not calendar years; NULL
-    when either is NULL or the previous value is 0); rank 1 is the fastest
+    growth is gdp / the gdp of the year before - 1; NULL when either is NULL,
+    the year before is missing or its value is 0; rank 1 is the fastest
     growing economy of the year, ties going to the smaller id.
     """
-    lagged = S.lags_and_means(clean(spark, data_dir).select("country_id", "year", "gdp"), KEYS, ORDER, "gdp", lags=[1], long=has_long_series(spark, data_dir))
+    series = Window.partitionBy(*KEYS).orderBy(*ORDER)
+    before = F.when(F.lag("year").over(series) == F.col("year") - 1, F.lag("gdp").over(series))
+    lagged = clean(spark, data_dir).select("country_id", "year", "gdp").withColumn("gdp_lag_1", before)
     growth = F.when(F.col("gdp_lag_1") != 0, F.col("gdp") / F.col("gdp_lag_1") - 1.0)
     rows = lagged.withColumn("growth", growth)
     from panelspark.operators.relational import ranked

@@ -4,7 +4,8 @@ WITH clean AS (
   QUALIFY row_number() OVER (PARTITION BY country_id, year ORDER BY file_name, line_no) = 1
 ),
 lagged AS (
-  SELECT country_id, year, gdp, lag(gdp) OVER (PARTITION BY country_id ORDER BY year) AS previous_gdp FROM clean
+  SELECT country_id, year, gdp, CASE WHEN lag(year) OVER s = year - 1 THEN lag(gdp) OVER s END AS previous_gdp FROM clean
+  WINDOW s AS (PARTITION BY country_id ORDER BY year)
 ),
 g AS (
   SELECT *, CASE WHEN previous_gdp <> 0 THEN gdp / previous_gdp - 1.0 END AS growth FROM lagged

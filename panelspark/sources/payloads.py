@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions import nan_to_null, strip_ws
+from panelspark.functions import decimal_text, nan_to_null
 
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -36,7 +36,7 @@ def lenient_number(v: Column) -> Column:
     """A JSON number, or numeric text after trimming; other text, NaN and null become NULL."""
     as_text = F.try_variant_get(v, "$", "string")
     parsed = F.when(is_number(v), F.try_variant_get(v, "$", "double")).when(
-        variant_type(v) == "STRING", strip_ws(as_text).try_cast("double")
+        variant_type(v) == "STRING", decimal_text(as_text)
     )
     return nan_to_null(parsed)
 

@@ -95,7 +95,7 @@ def simulate_sql(changes, economies, facts, rates):
             key = name.lower()
             if key not in index:
                 cur = body.get("currency")
-                cur = strip(cur) if isinstance(cur, str) else None
+                cur = cur if isinstance(cur, str) else None
                 econ[next_cid] = {"country_id": next_cid, "country_name": name, "currency": cur or schemas.DEFAULT_CURRENCY}
                 index[key] = next_cid
                 next_cid += 1

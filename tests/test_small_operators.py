@@ -82,3 +82,12 @@ def test_create_tables_is_idempotent(spark, tmp_path):
     create_tables(spark, "panel_store_test", str(tmp_path / "db"))
     create_tables(spark, "panel_store_test", str(tmp_path / "db"))
     assert spark.table("panel_store_test.indicator_facts").count() == 0
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from panelspark.functions import decimal_text
+
+    # Made-up cells, some of them deliberately malformed.
+    cells = {" 12 ": 12.0, "1.5e3": 1500.0, "-.5": -0.5, "12d": None, "1f": None, "0x10p1": None, "NaN": None, "": None, "1\n2": None}
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", decimal_text("cell").alias("n")).collect()
+    assert {r.cell: r.n for r in rows} == cells
