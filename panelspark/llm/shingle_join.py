@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,7 +29,8 @@ from panelspark.llm.storage import saved
 from panelspark.llm.text import LOWER, SpanHash, mix, text_chunks, words
 
 PARTS = 3
-SKETCH_WORDS = 16
+# Bits of the smallest sketch.
+SKETCH_BITS = 1024
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,13 +102,25 @@ def signatures(members: np.ndarray, bands: SizeBands) -> np.ndarray:
 
 
 def parity_sketch(members: np.ndarray) -> np.ndarray:
-    """SKETCH_WORDS 64-bit words that tell of each hash range whether it holds an odd number of members.
+    """64-bit words that tell of each class of hashes whether it holds an odd number of members.
 
     A member that only one of two sets has changes one bit, so the sketches
-    never differ in more bits than the sets differ in members.
+    never differ in more bits than the sets differ in members. There are two
+    bits or more for each member, in a power of two: the sketch of a long text
+    tells as much as that of a short one.
     """
-    bits = np.bincount((members & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
-    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    bits = max(SKETCH_BITS, 1 << (2 * len(members)).bit_length())
+    held = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
+def sketch_difference(a: Column, b: Column) -> Column:
+    """Number of bits in which two sketches differ; the longer one, of up to twice the length, is folded first."""
+    words = F.least(F.size(a), F.size(b))
+    folded = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + words), F.lit(0).cast("long")))
+    return F.aggregate(
+        F.sequence(F.lit(0), words - 1), F.lit(0), lambda total, i: total + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i)))
+    )
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -170,10 +183,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     def similar(pairs: DataFrame) -> DataFrame:
         """Of the pairs, those that sizes and sketches allow and that texts confirm."""
         a, b = sketches.toDF("a", "_na", "_sa"), sketches.toDF("b", "_nb", "_sb")
-        differ = sum(F.bit_count(F.col("_sa")[i].bitwiseXOR(F.col("_sb")[i])) for i in range(SKETCH_WORDS))
         # Similar sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes.
-        allowed = (100 + percent) * F.greatest(differ, F.abs(F.col("_na") - F.col("_nb"))) <= (100 - percent) * (F.col("_na") + F.col("_nb"))
-        possible = saved(pairs.distinct().join(a, "a").join(b, "b").where(allowed).select("a", "b"), "possible-pairs")
+        allowed = lambda differ: (100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))
+        close = allowed(F.abs(F.col("_na") - F.col("_nb"))) & allowed(sketch_difference(F.col("_sa"), F.col("_sb")))
+        possible = saved(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b"), "possible-pairs")
         return saved(linked_pairs(documents, possible, size, percent), "links")
 
     def labelled(links: DataFrame | None) -> DataFrame:
