@@ -31,6 +31,8 @@ from panelspark.llm.text import LOWER, SpanHash, mix, text_chunks, words
 PARTS = 3
 # Bits of the smallest sketch.
 SKETCH_BITS = 1024
+# Pivots are used until so few pairs for each member of a group are left; all of these are compared then.
+PAIRS_PER_MEMBER = 16
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -174,9 +176,9 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     group = Window.partitionBy("signature")
     members = signed.select("doc_id", "signatures").join(firsts, "doc_id", "left_semi")
-    members = members.select("doc_id", F.explode("signatures").alias("signature")).distinct()
+    members = members.select("doc_id", F.explode("signatures").alias("signature"))
     members = members.withColumn("_shared", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("_shared")
-    members = saved(members.select("signature", "doc_id"), "shared-signatures")
+    members = saved(members.select("signature", "doc_id").distinct(), "shared-signatures")
     sketches = signed.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id"), "doc_id", "left_semi")
     sketches = saved(sketches.dropDuplicates(["doc_id"]), "sketches")
 
@@ -198,9 +200,18 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         apart = F.min("component").over(group) < F.max("component").over(group)
         return saved(rows.withColumn("_apart", apart).where("_apart").drop("_apart"), "open-groups")
 
+    def needs_pivots(rows: DataFrame) -> bool:
+        """True while comparing what lies outside each group's first component with the whole group costs more than further turns."""
+        parts = rows.groupBy("signature", "component").agg(F.count("*").alias("n"))
+        groups = parts.groupBy("signature").agg(F.sum("n").alias("all"), F.min_by("n", "component").alias("main"))
+        cost = groups.agg(F.sum("all"), F.sum((F.col("all") - F.col("main")) * F.col("all").cast("double"))).first()
+        return (cost[1] or 0) > PAIRS_PER_MEMBER * (cost[0] or 0)
+
     links, turn = None, 0
     while True:
         rows = labelled(links)
+        if links is not None and not needs_pivots(rows):
+            break
         # Another member is the pivot each time; a third of near copies may miss the first one.
         pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("_order"), "doc_id", "component")).over(group)
         pairs = rows.withColumn("_pivot", pivot).where("component <> _pivot.component")
