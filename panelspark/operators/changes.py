@@ -92,7 +92,7 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     ``name``, ``currency_given``, ``year_value`` and ``v_<field>`` per known
     number. The body is parsed once as a VARIANT; each field is extracted
     once and its JSON type read from it, so text that looks numeric is
-    still text.
+    still text. ``body_error`` is the first problem of the body alone.
     """
     # Rows sharing a change_id are exact copies; a hash aggregate drops them map-side.
     rows = changes.distinct().withColumn("_v", F.try_parse_json(F.col("body")))
@@ -120,9 +120,8 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     bad_year = is_create & ~F.coalesce(year_ok, F.lit(False))
     bad_number = (is_create & ~_numbers_ok(schemas.CREATE_NUMBER_FIELDS)) | (is_patch & ~_numbers_ok(schemas.PATCH_FIELDS))
     empty_patch = is_patch & ~_any_value(schemas.PATCH_FIELDS)
-    error = (
-        F.when(bad_target, "bad_target")
-        .when(bad_json, "bad_json")
+    body_error = (
+        F.when(bad_json, "bad_json")
         .when(missing_name, "missing_name")
         .when(bad_year, "bad_year")
         .when(F.coalesce(bad_number, F.lit(False)), "bad_number")
@@ -130,7 +129,8 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     )
     out = rows.withColumns(
         {
-            "error": error,
+            "body_error": body_error,
+            "error": F.when(bad_target, "bad_target").otherwise(body_error),
             "currency_given": F.when(F.col("_cur") != "", F.col("_cur")),
             "year_value": F.when(year_ok, year_num.cast("int")),
         }
@@ -195,55 +195,53 @@ def apply_sql_changes(changes: DataFrame, economies: DataFrame, facts: DataFrame
     """Apply the relational changes of a change log to (economies, indicator_facts, rate_facts).
 
     A patch or delete may name a row created earlier in the same log. Its
-    id can only be a created id if it is at most the largest stored id plus
-    the number of valid creates; the log is cut just before each such change
-    and the pieces are applied in order, each from the snapshot the previous
-    one produced, so every id a piece names is a stored id. Without such
-    changes (the usual case) the whole log is one set-based pass.
+    id can only be a created id if it lies between the next free id and that
+    plus the number of valid creates; the log is cut before the first such
+    change that follows a create, and so on, and the pieces are applied in
+    order, each from the snapshot the previous one produced. An id that a piece does not find in its snapshot is
+    therefore unknown at that time: 'not_found', like a missing id. Without
+    such changes (the usual case) the whole log is one set-based pass.
     """
     if next_fact_id is None:
         next_fact_id = (facts.agg(F.max("id")).first()[0] or 0) + 1
     if next_rate_id is None:
         next_rate_id = (rates.agg(F.max("id")).first()[0] or 0) + 1
-    checked = cut_lineage(validate_changes(changes.where(F.col("store") == "sql")))
+    checked = validate_changes(changes.where(F.col("store") == "sql"))
+    checked = cut_lineage(checked.withColumn("is_valid", F.col("body_error").isNull()))
     n_creates = checked.where(F.col("is_valid") & (F.col("op") == "create")).count()
-    bound = next_fact_id - 1 + n_creates
-    stored_ids = facts.select(F.col("id").alias("record_id"))
-    suspects = (
-        checked.where(F.col("is_valid") & F.col("op").isin("patch", "delete") & (F.col("record_id") < next_fact_id + n_creates))
-        .join(stored_ids, "record_id", "left_anti")
-        .where(F.col("record_id") <= bound)
-        .select(*ORDER)
-        .distinct()
-        .orderBy(*ORDER)
-        .collect()
+    log = checked.withColumn("_order", F.struct(*ORDER))
+    creates = log.where(F.col("is_valid") & (F.col("op") == "create"))
+    to_created = log.where(
+        F.col("is_valid") & F.col("op").isin("patch", "delete") & F.col("record_id").between(next_fact_id, next_fact_id + n_creates - 1)
     )
-    if not suspects:
-        return _apply_sql_pass(checked, economies, facts, rates, next_fact_id, next_rate_id)
-    def before(point) -> Column:
-        at, cid = F.lit(point[ORDER[0]]).cast("timestamp_ntz"), F.lit(point[ORDER[1]]).cast("bigint")
-        return (F.col(ORDER[0]) < at) | ((F.col(ORDER[0]) == at) & (F.col(ORDER[1]) < cid))
-
-    cuts = [None, *suspects, None]
-    statuses = None
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
-        piece = checked
-        if lo is not None:
-            piece = piece.where(~before(lo))
-        if hi is not None:
-            piece = piece.where(before(hi))
+
+    def at(point) -> Column:
+        return F.struct(F.lit(point[0]).cast("timestamp_ntz").alias(ORDER[0]), F.lit(point[1]).cast("bigint").alias(ORDER[1]))
+
+    def first_after(rows: DataFrame, point):
+        rows = rows if point is None else rows.where(F.col("_order") >= at(point))
+        return rows.agg(F.min("_order")).first()[0]
+
+    statuses, start = None, None
+    while True:
+        # Ids can only become known after a create, so the piece goes on until a later change may need one.
+        create = first_after(creates, start) if n_creates else None
+        end = None if create is None else first_after(to_created, create)
+        piece = log if start is None else log.where(F.col("_order") >= at(start))
+        piece = (piece if end is None else piece.where(F.col("_order") < at(end))).drop("_order")
         result = _apply_sql_pass(piece, economies, facts, rates, next_fact_id, next_rate_id)
+        statuses = result.statuses if statuses is None else statuses.unionByName(result.statuses)
+        if end is None:
+            return SqlResult(statuses, result.economies, result.indicator_facts, result.rate_facts)
         economies, facts, rates = cut_lineage(result.economies), cut_lineage(result.indicator_facts), cut_lineage(result.rate_facts)
-        part = cut_lineage(result.statuses)
-        created = part.where(F.col("status") == "created").count()
-        next_fact_id += created
+        statuses = cut_lineage(statuses)
+        next_fact_id = max(next_fact_id, (facts.agg(F.max("id")).first()[0] or 0) + 1)
         next_rate_id = max(next_rate_id, (rates.agg(F.max("id")).first()[0] or 0) + 1)
-        statuses = part if statuses is None else statuses.unionByName(part)
-    return SqlResult(statuses, economies, facts, rates)
+        start = end
 
 
 def _apply_sql_pass(checked: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame, next_fact_id: int | None = None, next_rate_id: int | None = None) -> SqlResult:
-    """One set-based pass over a validated log whose patches and deletes name only stored ids.
+    """One set-based pass over a validated log; ids that are not stored are 'not_found'.
 
     Per (country_id, year): the first delete naming the stored row removes it
     (and its rates row); a create succeeds only while the key holds no row,
@@ -327,7 +325,6 @@ def _apply_sql_pass(checked: DataFrame, economies: DataFrame, facts: DataFrame,
     )
     ev = ev.withColumn("out_record_id", record_id)
     ev = cut_events(ev)
-    _check_created_targets(unresolved, born)
 
     statuses = (
         ev.select("change_id", "op", "status", F.col("out_record_id").alias("record_id"))
@@ -395,17 +392,6 @@ def cut_events(ev: DataFrame) -> DataFrame:
     return cut_lineage(ev)
 
 
-def _check_created_targets(unresolved: DataFrame, born: DataFrame) -> None:
-    """Refuse a log whose patches or deletes name rows that the same log created.
-
-    Such ids are only known after numbering the log's own creates; they are
-    reported rather than answered 'not_found' so no change is misreported.
-    """
-    hits = unresolved.join(born.select(F.col("new_id").alias("record_id"), F.col("received_at").alias("_born_at")), "record_id")
-    if hits.limit(1).count():
-        raise NotImplementedError("change log patches or deletes rows created by the same log")
-
-
 @dataclass
 class DocResult:
     statuses: DataFrame

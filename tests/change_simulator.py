@@ -40,6 +40,11 @@ def validate(ch):
             return "bad_target"
         if store == "doc" and not re.fullmatch(r"[0-9A-Fa-f]{24}", ch["doc_id"] or ""):
             return "bad_target"
+    return body_error(ch)
+
+
+def body_error(ch):
+    op = ch["op"]
     if op in ("create", "patch"):
         body = parse(ch["body"])
         if not isinstance(body, dict):
@@ -84,7 +89,7 @@ def simulate_sql(changes, economies, facts, rates):
     statuses = {}
     for ch in ordered([c for c in changes if c["store"] == "sql"]):
         cid_ = ch["change_id"]
-        err = validate(ch)
+        err = body_error(ch)
         op = ch["op"]
         if err:
             statuses[cid_] = (op, "invalid", None if op == "create" else ch["record_id"])

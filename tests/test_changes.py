@@ -120,7 +120,7 @@ def test_delete_then_recreate(spark):
         11: ("invalid", None),
         12: ("invalid", None),
         13: ("invalid", None),
-        14: ("invalid", None),
+        14: ("not_found", None),
         15: ("invalid", None),
     }
     facts_after = {r.id: r for r in result.indicator_facts.collect()}
@@ -160,6 +160,7 @@ def test_log_naming_its_own_created_rows(spark):
     facts = spark.createDataFrame([(10, 1, 2000, 5, *[1.0] * 19)], schemas.INDICATOR_FACTS)
     rates = spark.createDataFrame([(3, 1, 2000, 1.0, 2.0)], schemas.RATE_FACTS)
     rows = [
+        ("sql", "patch", 11, None, {"gdp": 6.0}),
         ("sql", "create", None, None, {"country_name": "Atlantis", "year": 2001, "ama_exchange_rate": 4.0}),
         ("sql", "patch", 11, None, {"gdp": 7.0, "imf_exchange_rate": 5.0}),
         ("sql", "delete", 11, None, None),
