@@ -133,7 +133,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def linked_pairs(documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b: document ids) whose n-gram sets are similar enough, by exact comparison."""
-    texts = documents.select("doc_id", "text").dropDuplicates(["doc_id"])
+    # Only texts that some pair names are moved.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     both = pairs.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
