@@ -10,7 +10,8 @@ Documents with equal sets stand for one another. Inside a group that shares a
 signature, members are first compared with one pivot and not with each other.
 Near copies fall into one component that way; only pairs that still lie in
 different components are compared afterwards. Before any text is read, a parity
-sketch rules out pairs that must differ in too many n-grams.
+sketch rules out pairs that must differ in too many n-grams; its short outline
+does so while members of a group meet, so most of their pairs are never written.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ from pyspark.sql.window import Window
 from panelspark.llm.components import connected_components
 from panelspark.llm.storage import saved
 from panelspark.llm.text import LOWER, SpanHash, mix, text_chunks, words
+from panelspark.session import spread
 
 PARTS = 3
 # Bits of the smallest sketch.
 SKETCH_BITS = 1024
-# Pivots are used until so few pairs for each member of a group are left; all of these are compared then.
+# Words of 64 bits in an outline, the sketch folded to a fixed length.
+OUTLINE_WORDS = 4
+# With so few pairs left for each member of a group, all of them are compared without further pivots.
 PAIRS_PER_MEMBER = 16
 
 
@@ -125,6 +129,11 @@ def sketch_difference(a: Column, b: Column) -> Column:
     )
 
 
+def outline(members: np.ndarray) -> np.ndarray:
+    """The parity sketch folded to OUTLINE_WORDS words; outlines differ in no more bits than sketches do."""
+    return np.bitwise_xor.reduce(parity_sketch(members).reshape(-1, OUTLINE_WORDS), axis=0)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     at = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     flat = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
@@ -165,12 +174,12 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
             sets = list(shingle_sets(batch.column(1), size))
             keys = np.array([[s.sum(), mix(s).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            lists = [_lists([make(s) for s in sets]) for make in (parity_sketch, lambda s: signatures(s, bands))]
-            names = ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "signatures"]
+            lists = [_lists([make(s) for s in sets]) for make in (parity_sketch, outline, lambda s: signatures(s, bands))]
+            names = ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "outline", "signatures"]
             yield pa.record_batch([batch.column(0), sizes, pa.array(keys[:, 0]), pa.array(keys[:, 1]), *lists], names)
 
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    columns = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<long>, signatures array<long>"
+    columns = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<long>, outline array<long>, signatures array<long>"
     signed = saved(documents.mapInArrow(sign, columns), "signatures")
     keys = ["n_shingles", "key_a", "key_b"]
     classes = saved(signed.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")), "set-classes")
@@ -181,14 +190,17 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     members = members.select("doc_id", F.explode("signatures").alias("signature"))
     members = members.withColumn("_shared", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("_shared")
     members = saved(members.select("signature", "doc_id").distinct(), "shared-signatures")
-    sketches = signed.select("doc_id", "n_shingles", "sketch").join(members.select("doc_id"), "doc_id", "left_semi")
+    sketches = signed.select("doc_id", "n_shingles", "sketch", "outline").join(members.select("doc_id"), "doc_id", "left_semi")
     sketches = saved(sketches.dropDuplicates(["doc_id"]), "sketches")
 
+    def allowed(differ: Column) -> Column:
+        """Similar sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes."""
+        return (100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))
+
     def similar(pairs: DataFrame) -> DataFrame:
         """Of the pairs, those that sizes and sketches allow and that texts confirm."""
-        a, b = sketches.toDF("a", "_na", "_sa"), sketches.toDF("b", "_nb", "_sb")
-        # Similar sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes.
-        allowed = lambda differ: (100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))
+        sized = sketches.select("doc_id", "n_shingles", "sketch")
+        a, b = sized.toDF("a", "_na", "_sa"), sized.toDF("b", "_nb", "_sb")
         close = allowed(F.abs(F.col("_na") - F.col("_nb"))) & allowed(sketch_difference(F.col("_sa"), F.col("_sb")))
         possible = saved(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b"), "possible-pairs")
         return saved(linked_pairs(documents, possible, size, percent), "links")
@@ -202,18 +214,21 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         apart = F.min("component").over(group) < F.max("component").over(group)
         return saved(rows.withColumn("_apart", apart).where("_apart").drop("_apart"), "open-groups")
 
-    def needs_pivots(rows: DataFrame) -> bool:
-        """True while comparing what lies outside each group's first component with the whole group costs more than further turns."""
+    def open_pairs(rows: DataFrame) -> tuple[int, float]:
+        """Number of rows, and of pairs between what lies outside each group's first component and the whole group."""
         parts = rows.groupBy("signature", "component").agg(F.count("*").alias("n"))
         groups = parts.groupBy("signature").agg(F.sum("n").alias("all"), F.min_by("n", "component").alias("main"))
-        cost = groups.agg(F.sum("all"), F.sum((F.col("all") - F.col("main")) * F.col("all").cast("double"))).first()
-        return (cost[1] or 0) > PAIRS_PER_MEMBER * (cost[0] or 0)
+        found = groups.agg(F.sum("all"), F.sum((F.col("all") - F.col("main")) * F.col("all").cast("double"))).first()
+        return found[0] or 0, found[1] or 0.0
 
-    links, turn = None, 0
+    links, turn, before = None, 0, float("inf")
     while True:
         rows = labelled(links)
-        if links is not None and not needs_pivots(rows):
+        held, left = open_pairs(rows)
+        # Pivots join near copies. Once a turn leaves more than half of the pairs, most are of unrelated documents.
+        if left <= PAIRS_PER_MEMBER * held or 2 * left > before:
             break
+        before = left
         # Another member is the pivot each time; a third of near copies may miss the first one.
         pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("_order"), "doc_id", "component")).over(group)
         pairs = rows.withColumn("_pivot", pivot).where("component <> _pivot.component")
@@ -223,10 +238,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
             break
         links = found if links is None else links.union(found)
     # What pivots have not joined: members outside a group's first component, against the whole group.
-    rows = rows.withColumn("_main", F.min("component").over(group))
-    other = rows.select("signature", F.col("doc_id").alias("_other"), F.col("component").alias("_component"))
+    parts = range(OUTLINE_WORDS)
+    outlines = sketches.select("doc_id", F.col("n_shingles").alias("_na"), *[F.get("outline", F.lit(i)).alias(f"_a{i}") for i in parts])
+    # Few bytes make many pairs here, so the rows are dealt out to all cores.
+    rows = spread(rows.join(outlines, "doc_id"), "signature").withColumn("_main", F.min("component").over(group))
+    renamed = {"doc_id": "_other", "component": "_component", "_na": "_nb", **{f"_a{i}": f"_b{i}" for i in parts}}
+    other = rows.drop("_main").withColumnsRenamed(renamed)
+    apart = (F.col("component") != F.col("_component")) & ((F.col("_component") == F.col("_main")) | (F.col("doc_id") < F.col("_other")))
+    differ = sum(F.bit_count(F.col(f"_a{i}").bitwiseXOR(F.col(f"_b{i}"))) for i in parts)
     rest = rows.where("component <> _main").join(other, "signature")
-    rest = rest.where((F.col("component") != F.col("_component")) & ((F.col("_component") == F.col("_main")) | (F.col("doc_id") < F.col("_other"))))
+    rest = rest.where(apart & allowed(F.abs(F.col("_na") - F.col("_nb"))) & allowed(differ))
     found = similar(rest.select(F.least("doc_id", "_other").alias("a"), F.greatest("doc_id", "_other").alias("b")))
     links = found if links is None else links.union(found)
 
