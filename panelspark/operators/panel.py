@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import schemas
 from panelspark.functions import nan_to_null, strip_ws
+from panelspark.operators.clean import dedupe_first
 
 SERIES_KEY = "country_id"
 TIME = "year"
@@ -27,20 +28,8 @@ def strip_panel(panel_rows: DataFrame) -> DataFrame:
 def clean_panel(panel_rows: DataFrame) -> DataFrame:
     """One clean line per (country_id, year): the first delivered by (file_name, line_no).
 
-    Lines lacking country_id or year are dropped. The first line per key is
-    found within a window partitioned by country_id alone and sorted by
-    (year, file_name, line_no), so every per-series window that follows reuses
-    the same exchange and sort instead of shuffling again.
+    Lines lacking country_id or year are dropped. Surplus lines of a key, exact
+    copies among them, go before the shuffle, so no economy makes a hot task.
     """
-    # Exact copies of a line are identical rows: a hash aggregate with a
-    # map-side partial step removes them before the shuffle, however many
-    # copies one line has.
-    rows = strip_panel(panel_rows.distinct()).where(F.col(SERIES_KEY).isNotNull() & F.col(TIME).isNotNull())
-    w = Window.partitionBy(SERIES_KEY).orderBy(TIME, *LINE_ORDER)
-    previous_year = F.lag(TIME).over(w)
-    return (
-        rows.withColumn("_prev_year", previous_year)
-        .where(F.col("_prev_year").isNull() | (F.col("_prev_year") != F.col(TIME)))
-        .drop("_prev_year")
-        .select(*panel_rows.columns)
-    )
+    rows = panel_rows.where(F.col(SERIES_KEY).isNotNull() & F.col(TIME).isNotNull())
+    return strip_panel(dedupe_first(rows, [SERIES_KEY, TIME], LINE_ORDER)).select(*panel_rows.columns)

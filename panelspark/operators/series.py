@@ -180,155 +180,7 @@ def assign_folds(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: in
     return df.withColumn(col, (F.ntile(k).over(series_window(keys, order)) - 1).cast("int"))
 
 
-# Rows above which one series is treated as too long for a single task.
-LONG_SERIES_ROWS = 5_000_000
-
-
-def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the longest series (one partial aggregate over the keys)."""
-    top = df.groupBy(*_check_keys(keys)).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def _known_bounds(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Per row: ``_pos`` (0-based row position in its series) and, per column, the nearest
-    known (position, value) at or before (``_prev_<c>``) and at or after (``_next_<c>``).
-
-    Computed as a segmented scan over range partitions of (keys, order), so
-    a single series may span many tasks: each (range partition, series)
-    segment is scanned locally, and a table with one row per segment carries
-    positions and known values across segment boundaries, never across series.
-    """
-    keys, cols = _check_keys(keys), list(cols)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _order_cols(order)
-    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id()))
-    seg = [*keys, "_part"]
-    w = Window.partitionBy(*seg).orderBy(*order_cols)
-    w_rev = Window.partitionBy(*seg).orderBy(*_order_cols(order, descending=True))
-    local = ranged.withColumn("_lp", F.row_number().over(w) - 1)
-    exprs = {}
-    for c in cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col("_lp").alias("i"), F.col(c).alias("v")))
-        exprs[f"_lprev_{c}"] = F.last(known, ignorenulls=True).over(_running(w))
-        exprs[f"_lnext_{c}"] = F.last(known, ignorenulls=True).over(_running(w_rev))
-    local = local.withColumns(exprs)
-    summary = local.groupBy(*seg).agg(
-        F.count(F.lit(1)).alias("_size"),
-        *[F.max_by(F.struct(F.col("_lp").alias("i"), F.col(c).alias("v")), F.when(F.col(c).isNotNull(), F.col("_lp"))).alias(f"_slast_{c}") for c in cols],
-        *[F.min_by(F.struct(F.col("_lp").alias("i"), F.col(c).alias("v")), F.when(F.col(c).isNotNull(), F.col("_lp"))).alias(f"_sfirst_{c}") for c in cols],
-    )
-    by_seg = Window.partitionBy(*keys).orderBy("_part")
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_seg.rowsBetween(1, Window.unboundedFollowing)
-    offset = F.coalesce(F.sum("_size").over(before), F.lit(0))
-    summary = summary.withColumn("_offset", offset)
-    carries = {}
-    for c in cols:
-        last_known = F.when(F.col(f"_slast_{c}").isNotNull(), F.struct((F.col(f"_slast_{c}.i") + F.col("_offset")).alias("i"), F.col(f"_slast_{c}.v").alias("v")))
-        first_known = F.when(F.col(f"_sfirst_{c}").isNotNull(), F.struct((F.col(f"_sfirst_{c}.i") + F.col("_offset")).alias("i"), F.col(f"_sfirst_{c}.v").alias("v")))
-        summary = summary.withColumns({f"_gl_{c}": last_known, f"_gf_{c}": first_known})
-        carries[f"_cprev_{c}"] = F.last(F.col(f"_gl_{c}"), ignorenulls=True).over(before)
-        carries[f"_cnext_{c}"] = F.first(F.col(f"_gf_{c}"), ignorenulls=True).over(after)
-    carry = summary.select(*seg, "_offset", *[v.alias(k) for k, v in carries.items()])
-    out = local.join(carry, seg, "left")
-    shifted = {"_pos": F.col("_lp") + F.col("_offset")}
-    for c in cols:
-        for side in ("prev", "next"):
-            loc, car = F.col(f"_l{side}_{c}"), F.col(f"_c{side}_{c}")
-            moved = F.when(loc.isNotNull(), F.struct((loc["i"] + F.col("_offset")).alias("i"), loc["v"].alias("v")))
-            shifted[f"_{side}_{c}"] = F.coalesce(moved, car)
-    out = out.withColumns(shifted)
-    drop = ["_part", "_lp", "_offset", *[f"_l{s}_{c}" for s in ("prev", "next") for c in cols], *[f"_c{s}_{c}" for s in ("prev", "next") for c in cols]]
-    return out.drop(*drop)
-
-
-def fill_long_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Iterable[str], method: str = "ffill_bfill", partitions: int | None = None) -> DataFrame:
-    """Forward/backward fill or linear interpolation for series too long for one task."""
-    cols = list(cols)
-    bounds = _known_bounds(df, keys, order, cols, partitions)
-    filled = {}
-    for c in cols:
-        p, q = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
-        if method == "interpolate":
-            between = p["v"] + (q["v"] - p["v"]) * (F.col("_pos") - p["i"]) / (q["i"] - p["i"])
-            filled[c] = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNotNull() & q.isNotNull(), between).otherwise(F.coalesce(p["v"], q["v"]))
-        else:
-            filled[c] = F.coalesce(F.col(c), p["v"], q["v"])
-    helper = ["_pos", *[f"_{s}_{c}" for s in ("prev", "next") for c in cols]]
-    return bounds.withColumns(filled).drop(*helper)
-
-
-def fill_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Iterable[str], method: str = "ffill_bfill", max_series_rows: int | None = LONG_SERIES_ROWS, long: bool | None = None) -> DataFrame:
-    """Fill gaps per series, choosing the plan by series length.
-
-    Series up to ``max_series_rows`` rows (checked with one aggregate) use
-    window functions over one exchange; longer ones use the segmented scan,
-    so no task ever has to hold a whole hot series. ``None`` skips the check.
-    A caller that knows the answer (from a cheaper bound) passes ``long``.
-    """
-    cols = list(cols)
-    if long is None:
-        long = max_series_rows is not None and longest_series(df, keys) > max_series_rows
-    if long:
-        return fill_long_series(df, keys, order, cols, method)
-    if method == "interpolate":
-        return interpolate_linear(df, keys, order, cols)
-    return fill_forward_backward(df, keys, order, cols)
-
-
-def lags_and_means_long(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), partitions: int | None = None) -> DataFrame:
-    """``add_lags`` and ``add_moving_averages`` for series too long for one task.
-
-    Rows are range-partitioned by (keys, order); each (partition, series)
-    segment computes its lags and trailing sums locally, and a table with
-    one row per segment hands it the last K values of the same series'
-    earlier segments (K is the largest lag or window minus one, so the
-    carried arrays are bounded by the parameters, not by the data).
-    """
-    keys, lags, windows = _check_keys(keys), list(lags), list(windows)
-    depth = max([*lags, *[n - 1 for n in windows], 1])
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _order_cols(order)
-    ranged = cut_lineage(df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id()))
-    seg = [*keys, "_part"]
-    w = Window.partitionBy(*seg).orderBy(*order_cols)
-    local = ranged.withColumns({"_lp": F.row_number().over(w) - 1, "_size": F.count(F.lit(1)).over(Window.partitionBy(*seg))})
-    tails = (
-        local.where(F.col("_lp") >= F.col("_size") - depth)
-        .groupBy(*seg)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_lp").alias("i"), F.col(col).alias("v")))).alias("_tail"))
-        .select(*seg, F.transform("_tail", lambda t: t["v"]).alias("_tail"))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(-depth, -1)
-    carried = F.flatten(F.collect_list("_tail").over(earlier))
-    carry = tails.select(*seg, carried.alias("_carry"))
-    carry = carry.withColumn("_carry", F.when(F.size("_carry") > depth, F.slice("_carry", -depth, depth)).otherwise(F.col("_carry")))
-    out = local.join(carry, seg, "left").withColumn("_carry", F.coalesce(F.col("_carry"), F.array().cast(f"array<{df.schema[col].dataType.simpleString()}>")))
-    lp, csize = F.col("_lp"), F.size("_carry")
-    exprs = {}
-    for k in lags:
-        from_carry = F.when(csize - (k - lp) >= 0, F.element_at("_carry", (csize - (k - lp) + 1).cast("int")))
-        exprs[f"{col}_lag_{k}"] = F.when(lp >= k, F.lag(col, k).over(w)).otherwise(from_carry)
-    for n in windows:
-        frame = w.rowsBetween(1 - n, 0)
-        need = F.greatest(F.lit(n - 1) - lp, F.lit(0))
-        part = F.when(need > 0, F.slice("_carry", F.greatest(csize - need + 1, F.lit(1)).cast("int"), F.least(need, csize).cast("int"))).otherwise(F.array())
-        carry_sum = F.aggregate(part, F.lit(0.0), lambda acc, v: acc + F.coalesce(v.cast("double"), F.lit(0.0)))
-        carry_cnt = F.size(F.filter(part, lambda v: v.isNotNull()))
-        total_cnt = F.count(col).over(frame) + carry_cnt
-        total_sum = F.coalesce(F.sum(col).over(frame), F.lit(0.0)) + carry_sum
-        exprs[f"{col}_ma_{n}"] = F.when(total_cnt == n, total_sum / n)
-    return out.withColumns(exprs).drop("_part", "_lp", "_size", "_carry")
-
-
-def lags_and_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = (), max_series_rows: int | None = LONG_SERIES_ROWS, long: bool | None = None) -> DataFrame:
-    """Lags and trailing means of ``col``, choosing the plan by the longest series (one checked aggregate)."""
-    if long is None:
-        long = max_series_rows is not None and longest_series(df, keys) > max_series_rows
-    if long:
-        return lags_and_means_long(df, keys, order, col, lags, windows)
+def lags_and_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, lags: Sequence[int] = (), windows: Sequence[int] = ()) -> DataFrame:
+    """``add_lags`` and ``add_moving_averages`` of one column."""
     out = add_lags(df, keys, order, col, lags) if lags else df
     return add_moving_averages(out, keys, order, col, windows) if windows else out

@@ -105,43 +105,3 @@ def test_latest_per_entity(spark):
     df = spark.createDataFrame([(1, 2000, "a"), (1, 2001, "b"), (2, 1999, "c")], "k int, year int, t string")
     out = {r.k: r.t for r in S.latest_per_entity(df, ["k"], [F.col("year").desc()]).collect()}
     assert out == {1: "b", 2: "c"}
-
-
-@pytest.mark.parametrize("method", ["ffill_bfill", "interpolate"])
-def test_long_series_plan_matches_window_plan(spark, method):
-    rng = random.Random(7)
-    rows = []
-    for k, length in (("hot", 400), ("a", 30), ("b", 5), ("c", 1)):
-        for t in range(length):
-            rows.append((k, t, None if rng.random() < 0.7 else float(rng.randint(0, 999)), None))
-    rows.append(("d", 0, None, None))
-    df = spark.createDataFrame(rows, "k string, t int, v double, w double")
-    ref = S.fill_series(df, ["k"], ["t"], ["v", "w"], method, max_series_rows=None)
-    long = S.fill_long_series(df, ["k"], ["t"], ["v", "w"], method, partitions=9)
-    a = sorted((r.k, r.t, r.v, r.w) for r in ref.collect())
-    b = sorted((r.k, r.t, r.v, r.w) for r in long.collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:2] == y[:2] and x[3] == y[3]
-        assert (x[2] is None and y[2] is None) or abs(x[2] - y[2]) <= 1e-9 * max(1.0, abs(x[2]))
-    auto = S.fill_series(df, ["k"], ["t"], ["v"], method, max_series_rows=100)
-    assert auto.count() == df.count()
-
-
-@pytest.mark.parametrize("parts", [23, 150])
-def test_long_series_lags_and_means_match_windows(spark, parts):
-    rng = random.Random(11)
-    rows = []
-    for k, length in (("hot", 300), ("a", 12), ("b", 2)):
-        for t in range(length):
-            rows.append((k, t, None if rng.random() < 0.15 else float(rng.randint(0, 999))))
-    df = spark.createDataFrame(rows, "k string, t int, v double")
-    ref = S.lags_and_means(df, ["k"], ["t"], "v", [1, 3, 7], [3, 7], max_series_rows=None)
-    long = S.lags_and_means_long(df, ["k"], ["t"], "v", [1, 3, 7], [3, 7], partitions=parts)
-    cols = ["v_lag_1", "v_lag_3", "v_lag_7", "v_ma_3", "v_ma_7"]
-    a = {(r.k, r.t): tuple(r[c] for c in cols) for r in ref.collect()}
-    b = {(r.k, r.t): tuple(r[c] for c in cols) for r in long.collect()}
-    assert a.keys() == b.keys()
-    for key in a:
-        for x, y in zip(a[key], b[key]):
-            assert (x is None and y is None) or (x is not None and y is not None and abs(x - y) <= 1e-9 * max(1.0, abs(x))), (key, a[key], b[key])
