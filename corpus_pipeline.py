@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from panelspark.llm import line_chunks, packing, repeats, shingle_join, toxicity
 from panelspark.llm.storage import saved
 
+# The shortest run of words that counts as a repeated passage.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
@@ -33,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose long passages occur once only; the first occurrence of a passage stays."""
-    return _with_text(docs, repeats.keep_first_of_repeats(docs))
+    """Documents whose passages of more than 50 words occur once only; the first occurrence of a passage stays."""
+    return _with_text(docs, repeats.keep_first_of_repeats(docs, PASSAGE_WORDS, in_words=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

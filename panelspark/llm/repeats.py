@@ -10,6 +10,10 @@ share a prefix. Within an interval, occurrences that also agree far enough to
 the left form a repeat, with all its occurrences; an interval whose members go
 on to agree is left to the deeper one. A second scan with left and right
 exchanged finds how far repeats reach to the left.
+
+Lengths can also count words. Each word is then read as a code of ``WORD``
+bytes, so the white space between words makes no difference, and anchors,
+prefixes and spans move in steps of whole words.
 """
 
 from __future__ import annotations
@@ -25,52 +29,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelspark.llm.storage import saved
-from panelspark.llm.text import SpanHash, mix, text_chunks
+from panelspark.llm.text import SpanHash, mix, text_chunks, words
 
 GRAM = 32
+WORD = 8
 _PLACE = (1 << 28) - 1
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and gram hashes of the anchors of all ``length``-byte strings that lie within a document."""
-    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words as ``text.words`` returns them, but kana and Chinese characters, written without spaces, each begin a word."""
+    starts, ends, first = words(data, offsets)
+    # First bytes of U+3000 to U+9FFF in UTF-8.
+    letters = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(letters):
+        return starts, ends, first
+    begins = np.union1d(starts, letters)
+    within = ends[np.searchsorted(starts, begins, "right") - 1]
+    return begins, np.minimum(np.append(begins[1:], len(data)), within), np.searchsorted(begins, offsets)
+
+
+def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents with a hash of ``WORD`` bytes in place of each word."""
+    starts, ends, first = word_spans(data, offsets)
+    return SpanHash(data)(starts, ends).view(np.uint8), first * WORD
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Places and gram hashes of the anchors of all ``length``-byte strings that lie within a document.
+
+    Strings and anchors start at multiples of ``step`` only.
+    """
+    sizes = np.maximum((np.diff(offsets) - length) // step + 1, 0)
     if not sizes.any():
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
+    at = np.arange(0, len(data) - GRAM + 1, step)
     grams = SpanHash(data)(at, at + GRAM)
-    least = (grams & ~np.uint64(_PLACE)) | at.astype(np.uint64)
-    width, span = length - GRAM + 1, 1
+    least = (grams & ~np.uint64(_PLACE)) | np.arange(len(at), dtype=np.uint64)
+    width, span = (length - GRAM) // step + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < width:
         least = np.minimum(least[: span - width], least[width - span :])
     before = np.cumsum(sizes) - sizes
-    starts = np.repeat(offsets[:-1] - before, sizes) + np.arange(sizes.sum())
+    starts = np.repeat(offsets[:-1] // step - before, sizes) + np.arange(sizes.sum())
     places = np.unique((least[starts] & np.uint64(_PLACE)).astype(np.int64))
-    return places, grams[places]
+    return places * step, grams[places]
 
 
-def common_prefixes(texts: list[bytes]) -> list[int]:
-    """Length of the common prefix of each text with the one before it (0 for the first)."""
+def common_prefixes(texts: list[bytes], step: int = 1) -> list[int]:
+    """Length of the common prefix of each text with the one before it (0 for the first), in whole steps."""
     out = [0]
     for a, b in zip(texts, texts[1:]):
         n = min(len(a), len(b))
         if a[:n] != b[:n]:
             differ = np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)
             n = int(differ.argmax())
-        out.append(n)
+        out.append(n - n % step)
     return out
 
 
-def repeat_groups(rights: list[bytes], lefts: list[bytes], length: int) -> Iterator[tuple[int, list[int]]]:
+def repeat_groups(rights: list[bytes], lefts: list[bytes], length: int, step: int = 1) -> Iterator[tuple[int, list[int]]]:
     """(bytes shared to the right, members) of the groups that share ``length`` bytes or more around one anchor.
 
     ``lefts`` read away from the anchor. Deeper intervals come first. Members
     of a group do not all agree any further to the right.
     """
     order = sorted(range(len(rights)), key=rights.__getitem__)
-    shared = common_prefixes([rights[i] for i in order]) + [0]
+    shared = common_prefixes([rights[i] for i in order], step) + [0]
     stack: list[tuple[int, int]] = []
     for i in range(1, len(shared)):
         low = i - 1
@@ -90,13 +116,13 @@ def repeat_groups(rights: list[bytes], lefts: list[bytes], length: int) -> Itera
             stack.append((shared[i], low))
 
 
-def reach(rights: list[bytes], lefts: list[bytes], length: int, order: list[tuple] | None = None) -> list[int]:
+def reach(rights: list[bytes], lefts: list[bytes], length: int, order: list[tuple] | None = None, step: int = 1) -> list[int]:
     """How far to the right each occurrence is part of a repeat of ``length`` bytes or more; 0 for none.
 
     With ``order``, only repeats of an earlier occurrence count.
     """
     out = [0] * len(rights)
-    for depth, members in repeat_groups(rights, lefts, length):
+    for depth, members in repeat_groups(rights, lefts, length, step):
         first = min(members, key=order.__getitem__) if order else None
         for m in members:
             if m != first:
@@ -104,17 +130,22 @@ def reach(rights: list[bytes], lefts: list[bytes], length: int, order: list[tupl
     return out
 
 
-def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False, in_words: bool = False) -> DataFrame:
     """doc_id and the byte spans (low, high) around anchors that repeats of ``length`` bytes or more cover.
 
     With ``keep_first``, strings that occur for the first time, by doc_id and
-    place, are not covered.
+    place, are not covered. With ``in_words``, ``length`` counts words, and the
+    spans are those of the word codes.
     """
+    step = WORD if in_words else 1
+    length *= step
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1)):
-                places, grams = anchors(data, offsets, length)
+                if in_words:
+                    data, offsets = word_codes(data, offsets)
+                places, grams = anchors(data, offsets, length, step)
                 doc = np.searchsorted(offsets, places, "right") - 1
                 low, high = np.maximum(places - length + GRAM, offsets[doc]), np.minimum(places + length, offsets[doc + 1])
                 around = mix(SpanHash(data)(low, high) + (places - low).astype(np.uint64))
@@ -128,6 +159,8 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
         for batch in batches:
             for doc, text, wanted in zip(*(batch.column(i) for i in range(3))):
                 data, rows = text.as_py().encode(), []
+                if in_words:
+                    data = word_codes(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0].tobytes()
                 for w in wanted.as_py():
                     at = w["place"]
                     before, after = data[max(0, at - length + GRAM) : at][::-1], data[at : at + length]
@@ -138,7 +171,7 @@ def repeated_spans(documents: DataFrame, length: int, keep_first: bool = False)
         def settle(rows: list[tuple]) -> pa.RecordBatch:
             anchor, around, lefts, rights = (list(c) for c in list(zip(*rows))[:4])
             order = [r[4:] for r in rows] if keep_first else None
-            spans = zip(anchor, around, reach(lefts, rights, length, order), reach(rights, lefts, length, order))
+            spans = zip(anchor, around, reach(lefts, rights, length, order, step), reach(rights, lefts, length, order, step))
             found = [s for s in spans if s[2] or s[3]]
             return pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(4)], ["anchor", "around", "left", "right"])
 
@@ -188,15 +221,22 @@ def merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
+def word_runs(data: bytes, spans: list[dict]) -> list[tuple[int, int]]:
+    """The bytes from the first to the last word of each run that ``spans`` of word codes cover."""
+    starts, ends, _ = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    return [(int(starts[a // WORD]), int(ends[b // WORD - 1])) for a, b in merged(spans, len(starts) * WORD)]
+
+
+def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool = False, in_words: bool = False) -> DataFrame:
     """doc_id, n_bytes, the removed byte spans and the kept bytes of every row of ``documents`` (doc_id, text).
 
     A byte is removed when a string of ``length`` bytes that covers it starts
     anywhere else too, in the same document or another; with ``keep_first``, when
-    it starts at an earlier place. A NULL text counts as empty. Rows without an id keep their bytes and are not compared.
+    it starts at an earlier place. With ``in_words``, the strings are runs of ``length`` words.
+    A NULL text counts as empty. Rows without an id keep their bytes and are not compared.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(rows.where("doc_id IS NOT NULL"), length, keep_first)
+    spans = repeated_spans(rows.where("doc_id IS NOT NULL"), length, keep_first, in_words)
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +244,8 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
             sizes, removed, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2)):
                 data = text.as_py().encode()
-                gone = merged(found.as_py() or [], len(data))
+                found = found.as_py() or []
+                gone = word_runs(data, found) if in_words and found else merged(found, len(data))
                 edges = [0, *(x for span in gone for x in span), len(data)]
                 sizes.append(len(data))
                 removed.append([{"low": a, "high": b} for a, b in gone])
@@ -218,12 +259,12 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
     )
 
 
-def keep_first_of_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``documents`` with their columns, and each repeated string of ``length`` bytes only where it stands first.
+def keep_first_of_repeats(documents: DataFrame, length: int = 400, in_words: bool = False) -> DataFrame:
+    """``documents`` with their columns, and each repeated string of ``length`` bytes or words only where it stands first.
 
     Letters that a removed span cuts in two go whole.
     """
-    cut = without_repeats(documents, length, keep_first=True).where("size(removed) > 0").dropDuplicates(["doc_id"])
+    cut = without_repeats(documents, length, True, in_words).where("size(removed) > 0").dropDuplicates(["doc_id"])
     shorter = cut.select(F.col("doc_id").alias("_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
     joined = documents.join(shorter, F.col("doc_id").cast("long") == F.col("_id"), "left")
     text = F.coalesce(F.translate("_kept", "\ufffd", ""), "text").alias("text")

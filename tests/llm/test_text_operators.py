@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelspark.llm.components import connected_components
 from panelspark.llm.fingerprints import compare_with_edits
 from panelspark.llm.line_chunks import remove_repeated_chunks
@@ -81,6 +83,37 @@ def test_repeated_strings_equal_brute_force(spark, keep_first):
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
 
 
+def test_repeated_runs_of_words_equal_brute_force(spark):
+    length, texts, seen, expected = 12, sample_texts(4), set(), {}
+    shared = " ".join(f"w{i}" for i in range(length))
+    # Made up: just long enough, one word too short, other white space, and a script without spaces.
+    texts |= {90: "a " + shared, 91: shared.replace(" ", "\n") + " b", 92: "c " + shared[: shared.rindex(" ")]}
+    texts |= {93: "春夏秋冬東西南北上中下左右", 94: "x 夏秋冬東西南北上中下左右y"}
+    for k, text in texts.items():
+        found = list(re.finditer(r"[\u3000-\u9fff][^\s\u3000-\u9fff]*|[^\s\u3000-\u9fff]+", text or ""))
+        gone = set()
+        for i in range(len(found) - length + 1):
+            run = tuple(m[0] for m in found[i : i + length])
+            if run in seen:
+                gone |= set(range(i, i + length))
+            seen.add(run)
+        kept, low = "", 0
+        for i in sorted(gone):
+            kept += (text[low : found[i].start()] if i - 1 not in gone else "")
+            low = found[i].end()
+        expected[k] = kept + (text or "")[low:]
+    rows = without_repeats(frame(spark, texts), length, keep_first=True, in_words=True).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows} == expected
+    assert expected[91] == " b" and expected[92] == texts[92]
+
+
+def test_pipeline_removes_short_passages_of_over_50_words(spark):
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("long-word-", 50)))
+    texts = {1: f"one {long} here", 2: f"two {long} there", 3: f"three {short} now", 4: f"four {short} then"}
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, frame(spark, texts), "").collect()}
+    assert len(long) < 400 < len(short) and kept == texts | {2: "two  there"}
+
+
 def test_first_passage_stays_whole(spark):
     passage = " ".join(f"word{i}" for i in range(90))
     docs = frame(spark, {1: "start " + passage, 2: passage + " finish", 3: None, 4: "é" * 10})
