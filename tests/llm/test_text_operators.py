@@ -131,6 +131,23 @@ def test_repeated_lines_go_after_the_first_occurrence(spark):
     assert [rows[i].text for i in (3, 4, 5, 6)] == [None, "", "single line", "single line"]
 
 
+def test_repeated_runs_of_lines_equal_brute_force(spark):
+    """Made-up lines from a small stock, so runs of two lines and more repeat often, within a text too."""
+    rng = random.Random(5)
+    texts = {i: "\n".join(rng.choice(["", "é", *map(str, range(12))]) for _ in range(rng.randint(1, 9))) + "\n" * (i % 2) for i in range(60)}
+    seen, expected = set(), {}
+    for k, text in texts.items():
+        lines, gone = text.splitlines(keepends=True), set()
+        for i in range(len(lines) - 1):
+            pair = lines[i].rstrip("\n"), lines[i + 1].rstrip("\n")
+            if pair in seen:
+                gone |= {i, i + 1}
+            seen.add(pair)
+        expected[k] = "".join(line for i, line in enumerate(lines) if i not in gone), len([i for i in gone if i - 1 not in gone])
+    rows = remove_repeated_chunks(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.removed_chunks) for r in rows} == expected
+
+
 def test_fingerprints_follow_generalised_jaccard(spark):
     texts = sample_texts(3) | {90: "same text here", 91: "same text here"}
     rows = {r.doc_id: r for r in compare_with_edits(frame(spark, texts), slices=3).collect()}
