@@ -8,6 +8,7 @@ for the next one. All stages but the last return the columns of documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without runs of lines that stood elsewhere before; those left without any text go."""
-    return _with_text(docs, line_chunks.remove_repeated_chunks(docs).drop("removed_chunks"))
+    return _shortened(docs, lambda d: line_chunks.remove_repeated_chunks(d).drop("removed_chunks"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose passages of more than 50 words occur once only; the first occurrence of a passage stays."""
-    return _with_text(docs, repeats.keep_first_of_repeats(docs, PASSAGE_WORDS, in_words=True))
+    return _shortened(docs, lambda d: repeats.keep_first_of_repeats(d, PASSAGE_WORDS, in_words=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,11 +46,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack_documents(docs, packing.tokenizer_definition())
 
 
-def _with_text(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changed documents with n_chars brought up to date, without those that lost all their text."""
+def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents after ``shorten``, n_chars brought up to date, without those that lost all their text by it."""
+    has_text = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    after = shorten(docs.withColumn("_had_text", has_text))
     if "n_chars" in after.columns:
-        after = after.withColumn("n_chars", F.length("text").cast(before.schema["n_chars"].dataType))
-    return after.where("text IS NULL OR trim(text) <> ''")
+        after = after.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return after.where(~F.col("_had_text") | has_text).drop("_had_text")
 
 
 STAGES = [

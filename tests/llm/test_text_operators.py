@@ -114,6 +114,15 @@ def test_pipeline_removes_short_passages_of_over_50_words(spark):
     assert len(long) < 400 < len(short) and kept == texts | {2: "two  there"}
 
 
+@pytest.mark.parametrize("stage", ["drop_repeated_lines", "drop_repeated_passages"])
+def test_pipeline_drops_only_documents_it_emptied(spark, stage):
+    passage = "\n".join(f"line {i} of a shared passage" for i in range(20))
+    texts = {1: passage, 2: passage, 3: "", 4: "  ", 5: None, 6: "\n" + passage + "\n\n"}
+    docs = frame(spark, texts)
+    kept = getattr(corpus_pipeline, stage)(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()} == {k: texts[k] for k in (1, 3, 4, 5)}
+
+
 def test_first_passage_stays_whole(spark):
     passage = " ".join(f"word{i}" for i in range(90))
     docs = frame(spark, {1: "start " + passage, 2: passage + " finish", 3: None, 4: "é" * 10})
