@@ -33,6 +33,8 @@ from panelspark.llm.worker import kept
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The most linked pairs whose counts are broadcast; the others are joined by a shuffle.
 BROADCAST_PAIRS = 1 << 19
+# Bytes of text that are aligned at a time; the arrays for them take about a hundred times as much.
+CHUNK_BYTES = 1 << 18
 
 DOCUMENT = "doc_id long, row long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, counts array<long>"
 
@@ -149,7 +151,7 @@ def align_documents(documents: DataFrame, aligner: Callable[[], Aligner], name:
         names = ["doc_id", "row", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "counts"]
         for batch in batches:
             partial = []
-            for first, _, offsets in text_chunks(batch.column(1)):
+            for first, _, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 n = len(offsets) - 1
                 texts = [text or "" for text in batch.column(1).slice(first, n).to_pylist()]
                 sizes, digests, pairs, cuts = aligned(texts)
