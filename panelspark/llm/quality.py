@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,39 +79,45 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 5_000, width: int = 16, epochs: int = 5, rate: float = 4.0
+    documents: DataFrame, labels: DataFrame, max_rows: int = 5_000, width: int = 16, steps: int = 30_000, rate: float = 4.0
 ) -> QualityModel:
     """Learn from at most ``max_rows`` labelled documents, each reduced to counts per bucket over its whole text.
 
-    Without labels of both kinds every text gets the share of good labels
-    (one half without any label).
+    Training takes ``steps`` documents, whatever the size of the sample: a small
+    one is gone through more often. Without labels of both kinds every text gets
+    the share of good labels (one half without any label).
     """
     sample = training_sample(documents, labels, "quality", max_rows)
-    found = sample.mapInArrow(_bucket_counts, "label int, buckets array<int>, counts array<int>").toPandas()
+    found = sample.mapInArrow(_bucket_counts, "label int, buckets array<int>, counts array<int>").toArrow()
+    label = found["label"].to_numpy()
+    # All documents' buckets and counts in a row, 32 bits each.
+    lists = [found[c].combine_chunks() for c in ("buckets", "counts")]
+    buckets, counts = (x.flatten().to_numpy() for x in lists)
+    sizes = pc.list_value_length(lists[0]).to_numpy()
+    begins = np.cumsum(sizes) - sizes
     rng = np.random.default_rng(7)
     table = rng.uniform(-1 / width, 1 / width, (BUCKETS, width))
     softmax, bias = np.zeros((2, width)), np.zeros(2)
-    label = found["label"].to_numpy(int)
     good = (label.sum() + 0.5) / (len(label) + 1.0)
     bias[:] = np.log([1 - good, good])
-    if len(set(label)) < 2:
+    if len(set(label.tolist())) < 2:
         return QualityModel(np.zeros((BUCKETS, width)), softmax, bias)
-    buckets = [np.asarray(b, np.int64) for b in found["buckets"]]
-    weights = [np.asarray(c, float) / max(1, np.sum(c)) for c in found["counts"]]
-    order = np.array(sorted(range(len(label)), key=lambda i: (len(buckets[i]), buckets[i][:50].tobytes(), label[i])))
-    total = epochs * len(order)
-    for step in range(total):
+    own = lambda i: slice(begins[i], begins[i] + sizes[i])
+    # Rows arrive in any order; this one depends on their content only.
+    order = np.array(sorted(range(len(label)), key=lambda i: (sizes[i], buckets[own(i)][:50].tobytes(), label[i])))
+    for step in range(steps):
         if step % len(order) == 0:
             shuffled = rng.permutation(order)
         i = shuffled[step % len(order)]
-        pace = rate * (1 - step / total)
-        mean = weights[i] @ table[buckets[i]]
+        at, weight = buckets[own(i)], counts[own(i)] / max(1, counts[own(i)].sum())
+        pace = rate * (1 - step / steps)
+        mean = weight @ table[at]
         p = np.exp(softmax @ mean + bias)
         error = (np.arange(2) == label[i]) - p / p.sum()
         back = error @ softmax
         softmax += 0.1 * pace * np.outer(error, mean)
         bias += 0.01 * pace * error
-        table[buckets[i]] += pace * np.outer(weights[i], back)
+        table[at] += pace * np.outer(weight, back)
     return QualityModel(table, softmax, bias)
 
 

@@ -40,7 +40,7 @@ def test_toxicity_on_unseen_rows(spark):
 
 def test_quality_on_unseen_rows(spark):
     docs, labels = labelled(spark, lambda w, rng: w.upper() + "!!")
-    model = fit_quality(docs, spark.createDataFrame([(i, 1 - t) for i, t in labels], "doc_id long, quality int"), epochs=20)
+    model = fit_quality(docs, spark.createDataFrame([(i, 1 - t) for i, t in labels], "doc_id long, quality int"))
     scores = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     bad, good = [scores[i] for i in range(400, 600, 4)], [scores[i] for i in range(400, 600) if i % 4]
     assert max(bad) < min(good) and 0 <= scores[1001] <= 1 and scores[1000] == scores[1001]
