@@ -15,6 +15,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelspark.llm.storage import saved
+from panelspark.llm.worker import kept
 
 END_ID = 0
+# Words whose ids a Python worker remembers at most, from one task to the next.
+KNOWN_WORDS = 1_000_000
 _WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
@@ -84,8 +88,10 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int) -> DataFr
     ``definition`` is the tokenizer's JSON text. Each document ends with END_ID; a NULL text counts as empty.
     """
 
+    name = "word-ids-" + sha256(definition.encode()).hexdigest()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(definition)
+        words = kept(name, lambda: WordIds(definition))
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -93,7 +99,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int) -> DataFr
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            if len(words.known) > 1_000_000:
+            if len(words.known) > KNOWN_WORDS:
                 words.known.clear()
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
