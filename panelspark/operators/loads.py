@@ -61,11 +61,11 @@ def _max_id(df: DataFrame, col: str) -> int:
     return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
 
 
-def load_relational(lines: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame) -> LoadResult:
-    """Insert-ignore landed lines into (economies, indicator_facts, rate_facts).
+def unseen_rows(lines: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame) -> LoadResult:
+    """What landed lines add to the stored (economies, indicator_facts, rate_facts), and the lines not accepted.
 
     New ids continue after each table's largest id, in order of each new
-    key's first line; stored rows never change.
+    key's first line.
     """
     accepted, rejected = split_rejected(clean_lines(lines))
     order = [F.col(c) for c in LINE_ORDER]
@@ -76,14 +76,20 @@ def load_relational(lines: DataFrame, economies: DataFrame, facts: DataFrame, ra
     key = ["country_id", "year"]
     first_key = dedupe_first(accepted, key, LINE_ORDER)
     new_facts = assign_ids(new_keys(first_key, facts, key), order, _max_id(facts, "id") + 1, "id")
-    new_facts = new_facts.select(*[f.name for f in schemas.INDICATOR_FACTS.fields])
     new_rates = assign_ids(new_keys(first_key, rates, key), order, _max_id(rates, "id") + 1, "id")
-    new_rates = new_rates.select(*[f.name for f in schemas.RATE_FACTS.fields])
     return LoadResult(
-        economies.unionByName(new_econ),
-        facts.unionByName(new_facts),
-        rates.unionByName(new_rates),
-        rejected.select(*LINE_ORDER, "country_id", "year", "reason"),
+        new_econ,
+        new_facts.select(*schemas.INDICATOR_FACTS.names),
+        new_rates.select(*schemas.RATE_FACTS.names),
+        rejected.select(*schemas.REJECTED_LINES.names),
+    )
+
+
+def load_relational(lines: DataFrame, economies: DataFrame, facts: DataFrame, rates: DataFrame) -> LoadResult:
+    """Insert-ignore landed lines into (economies, indicator_facts, rate_facts); stored rows never change."""
+    added = unseen_rows(lines, economies, facts, rates)
+    return LoadResult(
+        economies.unionByName(added.economies), facts.unionByName(added.indicator_facts), rates.unionByName(added.rate_facts), added.rejected
     )
 
 

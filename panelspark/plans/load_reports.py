@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from panelspark import schemas
 from panelspark.operators import loads as L
-from panelspark.session import scratch_dir
+from panelspark.operators.relational import join_dimension, join_rates, new_keys
+from panelspark.session import cut_lineage, scratch_dir
+from panelspark.sources.csv import csv_scan
 from panelspark.sources.sinks import read_snapshot, write_snapshot
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import RELATIONAL, create_tables, read_table
 
 
 def run_relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_dir: str | None = None) -> str:
@@ -52,3 +54,34 @@ def load_document_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_snapshot(spark, run_document_load(spark, data_dir), "doc_records")
     flat = [F.col(f"{g}.{f}").alias(f) for g, fields in schemas.DOC_GROUPS.items() for f in fields]
     return docs.select("doc_id", "country_id", "country_name", "currency", "year", *flat)
+
+
+def load_deliveries(spark: SparkSession, path: str, database: str, location: str) -> None:
+    """Load the CSV files under ``path`` into catalogue tables of ``database``, which are declared under ``location`` if they are new.
+
+    Fills economies, indicator_facts and rate_facts with what the first accepted
+    line of each key says, rejected_lines with the others' reasons, and
+    doc_records with one document for each line that has a country id and a
+    year. Rows are only ever added, and only for keys that a table lacks: the
+    same files add nothing again, and a load that broke off can be repeated.
+    """
+    create_tables(spark, database, location, [*RELATIONAL, "rejected_lines", "doc_records"])
+    stored = {name: spark.table(f"{database}.{name}") for name in [*RELATIONAL, "rejected_lines", "doc_records"]}
+    lines = cut_lineage(csv_scan(spark, path))
+    added = L.unseen_rows(lines, *[stored[name] for name in RELATIONAL])
+    rows = {
+        "economies": added.economies,
+        "indicator_facts": added.indicator_facts,
+        "rate_facts": added.rate_facts,
+        "rejected_lines": new_keys(added.rejected, stored["rejected_lines"], L.LINE_ORDER),
+        "doc_records": new_keys(L.documents_from_lines(lines), stored["doc_records"], ["doc_id"]),
+    }
+    for name, new in rows.items():
+        new.select(*stored[name].columns).write.insertInto(f"{database}.{name}")
+
+
+def stored_panel(spark: SparkSession, database: str) -> DataFrame:
+    """Each stored (country_id, year) with its country's name and currency, its rates and its figures."""
+    economies, facts, rates = (spark.table(f"{database}.{name}") for name in RELATIONAL)
+    rows = join_rates(join_dimension(facts, economies), rates, "left")
+    return rows.select("country_id", "year", "country_name", "currency", *schemas.RATES, "population", *schemas.MEASURES)

@@ -206,6 +206,17 @@ SCORE_PAYLOADS = T.StructType(
     ]
 )
 
+# Landed lines that a load did not accept.
+REJECTED_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("country_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 TABLES = {
     "panel_rows": PANEL_ROWS,
     "economies": ECONOMIES,
@@ -215,4 +226,5 @@ TABLES = {
     "record_changes": RECORD_CHANGES,
     "api_requests": API_REQUESTS,
     "score_payloads": SCORE_PAYLOADS,
+    "rejected_lines": REJECTED_LINES,
 }
