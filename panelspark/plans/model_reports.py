@@ -13,6 +13,7 @@ from panelspark.operators.features import FeatureSpec, build_features, standardi
 from panelspark.plans.panel_reports import KEYS, ORDER, clean, interpolated_panel
 from panelspark.session import cut_lineage, scratch_dir
 from panelspark.sources import payloads as J
+from panelspark.sources.sinks import write_snapshot
 from panelspark.sources.tables import read_table
 
 GDP_SPEC = FeatureSpec()
@@ -92,15 +93,14 @@ def predict_latest_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-record numeric rows of each payload and a per-payload validity table."""
+    """Per-record numeric rows of each payload, and per payload its number of records and the reason why it is invalid, if any."""
     records, shapes = J.payload_records(payloads, "payload_id")
     required = ["Date", *PAYLOAD_FIELDS]
     presence = J.field_presence(records, "payload_id", required)
-    valid = shapes.join(presence, "payload_id", "left")
-    ok = F.col("list_ok") & (F.col("n_records") > 0)
+    reason = F.when(~F.col("list_ok"), "no_record_list").when(F.col("n_records") == 0, "no_records")
     for name in required:
-        ok = ok & F.coalesce(F.col(f"has_{name}"), F.lit(False))
-    valid = valid.select("payload_id", "n_records", ok.alias("valid"))
+        reason = reason.when(~F.coalesce(F.col(f"has_{name}"), F.lit(False)), f"no_{name}")
+    judged = shapes.join(presence, "payload_id", "left").select("payload_id", "n_records", reason.alias("reason"))
     rec = F.col("_rec")
     date_text = F.when(J.variant_type(J.json_field(rec, "Date")) == "STRING", F.try_variant_get(rec, "$.Date", "string"))
     rows = records.select(
@@ -109,20 +109,27 @@ def payload_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(iso_date_year(date_text).isNotNull(), F.to_date(date_text, "yyyy-MM-dd")).alias("date"),
         *[J.lenient_number(J.json_field(rec, name)).alias(col) for name, col in PAYLOAD_FIELDS.items()],
     ).where(F.col("date").isNotNull())
-    return rows, valid
+    return rows, judged
+
+
+SCORE_COLUMNS = ["payload_id", "status", "year", "prediction", "confidence", "rows_fetched", "rows_used"]
 
 
 def score_payloads_with(model, spec: FeatureSpec, payloads: DataFrame) -> DataFrame:
-    """Score the latest complete row of every payload with a trained model."""
-    rows, valid = payload_rows(payloads)
+    """Score the latest complete row of every payload with a trained model.
+
+    Returns SCORE_COLUMNS, then ``reason`` (why a payload is invalid) and
+    ``last_gdp`` (the filled GDP of the scored row).
+    """
+    rows, judged = payload_rows(payloads)
     payload_spec = FeatureSpec(keys=("payload_id",), date_col="date", order=("date", "_pos"))
     features = build_features(rows, payload_spec, keep=["date", "_pos"])
     used = features.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_used"))
     latest = S.latest_per_entity(features, ["payload_id"], [F.col("date").desc(), F.col("_pos").desc()])
-    scored = M.predict(model, latest, spec).select("payload_id", F.year("date").alias("year"), "prediction")
-    out = valid.join(used, "payload_id", "left").join(scored, "payload_id", "left")
-    rows_used = F.when(F.col("valid"), F.coalesce(F.col("rows_used"), F.lit(0)))
-    status = F.when(~F.col("valid"), "invalid").when(rows_used > 0, "ok").otherwise("too_short")
+    scored = M.predict(model, latest, spec).select("payload_id", F.year("date").alias("year"), "prediction", F.col(spec.target).alias("last_gdp"))
+    out = judged.join(used, "payload_id", "left").join(scored, "payload_id", "left")
+    rows_used = F.when(F.col("reason").isNull(), F.coalesce(F.col("rows_used"), F.lit(0)))
+    status = F.when(F.col("reason").isNotNull(), "invalid").when(rows_used > 0, "ok").otherwise("too_short")
     is_ok = status == "ok"
     return out.select(
         "payload_id",
@@ -132,13 +139,51 @@ def score_payloads_with(model, spec: FeatureSpec, payloads: DataFrame) -> DataFr
         F.lit(None).cast("double").alias("confidence"),
         F.col("n_records").cast("bigint").alias("rows_fetched"),
         F.coalesce(rows_used, F.lit(0)).cast("bigint").alias("rows_used"),
+        "reason",
+        F.when(is_ok, F.col("last_gdp")).alias("last_gdp"),
     )
 
 
+def score_table(spark: SparkSession, data_dir: str, name: str, model_dir: str, out_dir: str | None = None) -> str:
+    """Score the payloads of table ``name`` with the model saved in ``model_dir``; no training takes place.
+
+    Writes payload_scores, and invalid_payloads with the reason for each.
+    """
+    model, spec = M.load_bundle(spark, model_dir)
+    scores = cut_lineage(score_payloads_with(model, spec, read_table(spark, data_dir, name)))
+    folder = out_dir or scratch_dir(spark, "payload-scores")
+    invalid = scores.where("status = 'invalid'").select("payload_id", "reason")
+    write_snapshot({"payload_scores": scores.drop("reason"), "invalid_payloads": invalid}, folder)
+    return folder
+
+
 def score_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every received JSON payload with the model trained on the landed panel."""
-    model, spec, _, _ = train_and_save(spark, data_dir)
-    return score_payloads_with(model, spec, read_table(spark, data_dir, "score_payloads"))
+    _, _, _, model_dir = train_and_save(spark, data_dir)
+    return read_table(spark, score_table(spark, data_dir, "score_payloads", model_dir), "payload_scores").select(*SCORE_COLUMNS)
+
+
+def daily_fit(payloads: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per date of receipt, how many payloads were scored, too short or invalid, and how well predictions fit the last reported GDP."""
+    dated = payloads.select("payload_id", F.to_date("received_at").alias("received_date")).join(scores, "payload_id")
+    count = lambda status: F.count_if(F.col("status") == status)
+    counts = dated.groupBy("received_date").agg(
+        F.count("*").alias("payloads"), count("ok").alias("scored"), count("too_short").alias("too_short"), count("invalid").alias("invalid")
+    )
+    fit = M.regression_metrics(dated.where("status = 'ok'"), ["received_date"], "last_gdp", "prediction").drop("n")
+    return counts.join(fit, "received_date", "left")
+
+
+def monitor_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score arriving series with a GDP model saved earlier, and report per day how well it fits.
+
+    ``model_dir`` holds the saved model with its scaler, feature order and spec.
+    Without it a model is trained on the landed panel and saved first.
+    """
+    if model_dir is None:
+        _, _, _, model_dir = train_and_save(spark, data_dir)
+    scores = read_table(spark, score_table(spark, data_dir, "complete_payloads", model_dir), "payload_scores")
+    return daily_fit(read_table(spark, data_dir, "complete_payloads"), scores)
 
 
 def exploratory_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_score_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, bundle = train_and_save(spark, data_dir)
     run = J.new_run(spark, "payload-score-stream")
     J.score_payload_stream(spark, data_dir, bundle, run)
-    return BatchCommitLog(spark, run.output).read_all("scores", J.SCORE_SCHEMA)
+    return BatchCommitLog(spark, run.output).read_all("scores", J.SCORE_SCHEMA).drop("reason")
 
 
 def stream_documents(spark: SparkSession, run_root: str) -> DataFrame:

@@ -143,6 +143,8 @@ INDICATOR_FACTS = T.StructType(
     + _doubles(MEASURES)
 )
 
+SUBMITTED_INDICATORS = T.StructType([T.StructField("submission_id", T.LongType()), *INDICATOR_FACTS.fields[1:]])
+
 RATE_FACTS = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -226,5 +228,8 @@ TABLES = {
     "record_changes": RECORD_CHANGES,
     "api_requests": API_REQUESTS,
     "score_payloads": SCORE_PAYLOADS,
+    "complete_payloads": SCORE_PAYLOADS,
+    "created_documents": DOC_RECORDS,
+    "submitted_indicators": SUBMITTED_INDICATORS,
     "rejected_lines": REJECTED_LINES,
 }

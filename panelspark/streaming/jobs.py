@@ -166,7 +166,7 @@ LATEST_SCHEMA = (
     "Per_capita_GNI double, GDP double, GNI_USD double, Exports double, Imports double, "
     "Final_consumption_expenditure double, AMA_exchange_rate double, IMF_exchange_rate double, record_key string"
 )
-SCORE_SCHEMA = "payload_id bigint, status string, year int, prediction double, confidence double, rows_fetched bigint, rows_used bigint"
+SCORE_SCHEMA = "payload_id bigint, status string, year int, prediction double, confidence double, rows_fetched bigint, rows_used bigint, reason string"
 
 
 def score_payload_stream(spark: SparkSession, data_dir: str, bundle_dir: str, run: StreamRun, files_per_trigger: int | None = None, available_now: bool = True):
@@ -182,7 +182,7 @@ def score_payload_stream(spark: SparkSession, data_dir: str, bundle_dir: str, ru
             return
         scored = log.read_all("scores", SCORE_SCHEMA).select("payload_id")
         fresh = batch.join(scored, "payload_id", "left_anti").dropDuplicates(["payload_id"])
-        log.commit(batch_id, {"scores": score_payloads_with(model, spec, fresh)})
+        log.commit(batch_id, {"scores": score_payloads_with(model, spec, fresh).drop("last_gdp")})
 
     source = stream_table(spark, data_dir, "score_payloads", files_per_trigger)
     return _run(source.writeStream.foreachBatch(handle), run, available_now)

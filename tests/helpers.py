@@ -17,6 +17,7 @@ TABLES = [
     "record_changes",
     "api_requests",
     "score_payloads",
+    "submitted_indicators",
 ]
 
 
