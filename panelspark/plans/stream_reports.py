@@ -47,6 +47,13 @@ def stream_score_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchCommitLog(spark, run.output).read_all("scores", J.SCORE_SCHEMA).drop("reason")
 
 
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per hour, store and economy after the whole request log has streamed, late entries and copies settled."""
+    run = J.new_run(spark, "hourly-demand-stream")
+    J.hourly_demand_stream(spark, data_dir, run)
+    return J.hourly_demand(spark, run)
+
+
 def stream_documents(spark: SparkSession, run_root: str) -> DataFrame:
     """The collection committed last by a document-change stream, fields flattened."""
     log = BatchCommitLog(spark, J.StreamRun(run_root).output)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schemas
+from panelspark.functions import name_key
 from panelspark.operators import changes as C
 from panelspark.operators import loads as L
 from panelspark.operators import requests as Q
@@ -188,5 +189,45 @@ def score_payload_stream(spark: SparkSession, data_dir: str, bundle_dir: str, ru
     return _run(source.writeStream.foreachBatch(handle), run, available_now)
 
 
+DEMAND_KEY = ["hour_start", "store", "country_key"]
+
+
+def hourly_demand_stream(spark: SparkSession, data_dir: str, run: StreamRun, files_per_trigger: int | None = None, available_now: bool = True):
+    """Count requests per hour of receipt, store and economy as the log streams in.
+
+    Spark's streaming state remembers every request id, so a copy counts once
+    however much later it comes, and every hour stays open to late entries. Each
+    batch adds the counts that it changed to the run's output; the work of a
+    batch depends on its own rows only. See ``hourly_demand`` for the result.
+    """
+    hour = lambda c: F.date_trunc("hour", c).cast("timestamp_ntz")
+    requests = stream_table(spark, data_dir, "api_requests", files_per_trigger).select(
+        "request_id",
+        hour("received_at").alias("hour_start"),
+        "store",
+        name_key("country").alias("country_key"),
+        (hour("logged_at") > hour("received_at")).alias("late"),
+    )
+    counts = requests.dropDuplicates(["request_id"]).groupBy(*DEMAND_KEY).agg(F.count("*").alias("requests"), F.count_if("late").alias("late_requests"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(run.output)
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(add), run, available_now)
+
+
+def hourly_demand(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The counts of all hours so far; may be read while the stream runs.
+
+    Counts only ever grow, so the largest one of a key is its newest. That holds
+    too when a restart writes the counts of its last batch once more.
+    """
+    found = spark.read.schema(DEMAND_SCHEMA).parquet(run.output)
+    return found.groupBy(*DEMAND_KEY).agg(F.max("requests").alias("requests"), F.max("late_requests").alias("late_requests"))
+
+
+DEMAND_SCHEMA = "hour_start timestamp_ntz, store string, country_key string, requests bigint, late_requests bigint"
+
+
 def new_run(spark: SparkSession, purpose: str) -> StreamRun:
     return StreamRun(scratch_dir(spark, purpose))

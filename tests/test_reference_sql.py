@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans import api_reports, change_reports, document_reports, oracle, panel_reports, relational_reports, upkeep_reports
+from panelspark.plans import api_reports, change_reports, document_reports, oracle, panel_reports, relational_reports, stream_reports, upkeep_reports
 from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
 REPORTS = {
@@ -41,6 +41,7 @@ REPORTS = {
     "validate_change_bodies": change_reports.validate_change_bodies,
     "apply_panel_revisions": upkeep_reports.apply_panel_revisions,
     "gdp_per_capita_check": upkeep_reports.gdp_per_capita_check,
+    "stream_hourly_demand": stream_reports.stream_hourly_demand,
     "gdp_growth_by_year": panel_reports.gdp_growth_by_year,
 }
 SQL = oracle.all_sql()
