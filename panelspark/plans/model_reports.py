@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import iso_date_year
 from panelspark.operators import models as M
 from panelspark.operators import series as S
+from panelspark.operators import trees as T
 from panelspark.operators.features import FeatureSpec, build_features, standardize
 from panelspark.plans.panel_reports import KEYS, ORDER, clean, interpolated_panel
 from panelspark.session import cut_lineage, scratch_dir
@@ -266,16 +267,12 @@ def cv_linear_r2(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return out.select("country_id", F.coalesce(F.col("folds_scored"), F.lit(0)).alias("folds_scored"), "mean_r2")
 
 
-def _tuned(spark: SparkSession, data_dir: str, kind: str):
-    from panelspark.operators import trees as T
-
-    grid = T.TREE_GRID if kind == "tree" else T.FOREST_GRID
-    rows = _split(spark, data_dir)
+def _tuned(rows: DataFrame, grid: list[dict]):
+    """Tune one kind of tree model on split rows: per grid point, of the best point, and the grid as a table."""
     train = S.assign_folds(rows.where(F.col("split") == "train"), KEYS, ORDER, 3)
     rows = train.unionByName(rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int")))
-    preds = T.grid_predictions(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, kind, grid)
-    per_point, metrics = T.tune(preds, KEYS, EXPLORATORY_TARGET)
-    return per_point, metrics, T.grid_table(spark, grid)
+    preds = T.grid_predictions(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, grid)
+    return *T.tune(preds, KEYS, EXPLORATORY_TARGET), T.grid_table(rows.sparkSession, grid)
 
 
 def fit_gdp_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,14 +281,14 @@ def fit_gdp_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     Folds are three contiguous blocks of the training rows; the best point
     is flagged and carries its RMSE and R-squared on the test rows after a refit.
     """
-    per_point, metrics, grid = _tuned(spark, data_dir, "tree")
+    per_point, metrics, grid = _tuned(_split(spark, data_dir), T.TREE_GRID)
     out = per_point.join(grid, "grid_id").join(metrics.drop("n_test"), ["country_id", "grid_id"], "left")
     return out.select("country_id", "max_depth", "min_samples_split", "mean_cv_r2", "folds_scored", "is_best", F.col("rmse").alias("test_rmse"), F.col("r2").alias("test_r2"))
 
 
 def fit_gdp_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per economy and grid point (50/100 trees x depth unlimited/5/10, seed 42), cross-validated R-squared."""
-    per_point, metrics, grid = _tuned(spark, data_dir, "forest")
+    per_point, metrics, grid = _tuned(_split(spark, data_dir), T.FOREST_GRID)
     out = per_point.join(grid, "grid_id").join(metrics.drop("n_test"), ["country_id", "grid_id"], "left")
     return out.select("country_id", "n_estimators", "max_depth", "mean_cv_r2", "folds_scored", "is_best", F.col("rmse").alias("test_rmse"), F.col("r2").alias("test_r2"))
 
@@ -302,8 +299,9 @@ def compare_gdp_models(spark: SparkSession, data_dir: str) -> DataFrame:
     All three train on the same earliest 80% of rows; trees and forests are
     tuned by three-fold contiguous cross-validation first.
     """
-    rows = _split(spark, data_dir).withColumn("_fit", F.col("split") == "train")
-    fitted = M.fit_predict_groups(rows, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
+    rows = cut_lineage(_split(spark, data_dir))
+    marked = rows.withColumn("_fit", F.col("split") == "train")
+    fitted = M.fit_predict_groups(marked, KEYS, EXPLORATORY_FEATURES, EXPLORATORY_TARGET, "_fit", carry=["year"])
     ranks = fitted.groupBy("country_id").agg(F.max("fit_rank").alias("_rank"))
     linear = M.regression_metrics(fitted.where(~F.col("_fit")), KEYS).join(ranks, "country_id")
     linear = linear.select(
@@ -315,8 +313,8 @@ def compare_gdp_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("params"),
     )
     parts = [linear]
-    for kind, label in (("tree", "Decision Tree"), ("forest", "Random Forest")):
-        _, metrics, grid = _tuned(spark, data_dir, kind)
+    for points, label in ((T.TREE_GRID, "Decision Tree"), (T.FOREST_GRID, "Random Forest")):
+        _, metrics, grid = _tuned(rows, points)
         named = metrics.join(grid, "grid_id")
         params = F.to_json(F.struct(*[F.col(c) for c in grid.columns if c != "grid_id"]), {"ignoreNullFields": "false"})
         parts.append(named.select("country_id", F.lit(label).alias("model"), "n_test", "rmse", "r2", params.alias("params")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import os
 
 import numpy as np
@@ -55,17 +54,21 @@ def test_tree_grid_properties(spark, d):
     assert set(cmp["model"]) == {"Linear Regression", "Decision Tree", "Random Forest"}
 
 
-def test_trees_never_extrapolate():
-    # Made-up steadily rising series: a linear fit extrapolates, a tree cannot.
-    x = np.arange(52, dtype=float)[:, None]
-    y = 100.0 + 3.0 * x[:, 0]
-    tree = T.predict_grid("tree", T.TREE_GRID, x[:40], y[:40], x[40:])
-    forest = T.predict_grid("forest", T.FOREST_GRID[:1], x[:40], y[:40], x[40:])
-    for p in tree + forest:
-        assert p.max() <= y[:40].max() + 1e-9
-    full = T.predict_grid("tree", [{"max_depth": None, "min_samples_split": 2}], x[:40], y[:40], x[:40])[0]
-    assert np.allclose(full, y[:40])
-    stump = T.predict_grid("tree", [{"max_depth": 1, "min_samples_split": 2}], x[:40], y[:40], x[:40])[0]
-    assert len(set(stump.round(9))) == 2
-    lin = np.polyval(np.polyfit(x[:40, 0], y[:40], 1), x[40:, 0])
-    assert math.isclose(lin[-1], y[-1])
+def test_trees_learn_steps_and_never_extrapolate(spark):
+    """Made-up series of very different size: one rises steadily, one has two levels that its first feature tells apart."""
+    rows = []
+    for year in range(48):
+        split, fold = ("train", year // 14) if year < 42 else ("test", None)
+        rows.append((1, year, float(year), 100.0 + 3 * year, split, fold))
+        rows.append((2, year, float(year % 2), 1e9 * (1 + year % 2), split, fold))
+    df = spark.createDataFrame(rows, "country_id long, year int, x double, gdp double, split string, fold int")
+    grid = [{"max_depth": None, "min_samples_split": 2}, {"max_depth": 3, "min_samples_split": 10}]
+    found = T.grid_predictions(df, ["country_id"], ["x"], "gdp", grid)
+    scored = found.where(f"task = {T.REFIT}").toPandas()
+    assert sorted(scored.groupby(["country_id", "grid_id"]).size()) == [6] * 4
+    assert scored[scored.country_id == 1].prediction.max() <= 100 + 3 * 41 + 1e-6
+    steps = scored[(scored.country_id == 2) & (scored.grid_id == 0)]
+    assert np.allclose(steps.prediction, steps.gdp)
+    per_point, metrics = T.tune(found, ["country_id"], "gdp")
+    assert per_point.where("is_best").count() == 2 and metrics.where("country_id = 2").first().r2 == pytest.approx(1)
+    assert T.grid_predictions(df.limit(0), ["country_id"], ["x"], "gdp", grid).count() == 0
