@@ -4,6 +4,7 @@ from panelspark.functions.columns import (
     WHITE_SPACE_CLASS,
     decimal_text,
     iso_date_year,
+    loose_name,
     name_key,
     nan_to_null,
     strip_ws,

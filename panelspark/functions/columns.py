@@ -30,6 +30,11 @@ def name_key(c) -> Column:
     return F.lower(strip_ws(c))
 
 
+def loose_name(c) -> Column:
+    """A stripped name that equals others regardless of case and diacritical marks, in comparisons, joins and groups alike."""
+    return F.collate(strip_ws(c), "UNICODE_CI_AI")
+
+
 def nan_to_null(c) -> Column:
     """NaN becomes NULL, so NULL is the only notion of a missing number."""
     col = _col(c)

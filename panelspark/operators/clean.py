@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions import decimal_text, nan_to_null, strip_ws
+from panelspark.functions import decimal_text, loose_name, name_key, nan_to_null, strip_ws
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
@@ -64,11 +64,13 @@ def filter_entity(df: DataFrame, col: str, name: str) -> DataFrame:
     return df.where(F.col(col) == name)
 
 
-def filter_entity_ci(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Whole-name match ignoring case on the stripped request text; regex characters are literal."""
-    from panelspark.functions import name_key
+def filter_entity_ci(df: DataFrame, col: str, name: str, accents: bool = True) -> DataFrame:
+    """Whole-name match ignoring case on the stripped request text; regex characters are literal.
 
-    return df.where(F.lower(F.col(col)) == name_key(F.lit(name)))
+    Accents count unless ``accents`` is False.
+    """
+    key = name_key if accents else loose_name
+    return df.where((F.lower(F.col(col)) if accents else key(col)) == key(F.lit(name)))
 
 
 def filter_year_range(df: DataFrame, lo: int, hi: int, col: str = "year") -> DataFrame:

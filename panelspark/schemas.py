@@ -228,6 +228,7 @@ TABLES = {
     "record_changes": RECORD_CHANGES,
     "api_requests": API_REQUESTS,
     "score_payloads": SCORE_PAYLOADS,
+    "later_requests": API_REQUESTS,
     "complete_payloads": SCORE_PAYLOADS,
     "created_documents": DOC_RECORDS,
     "submitted_indicators": SUBMITTED_INDICATORS,
