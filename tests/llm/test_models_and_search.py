@@ -114,6 +114,19 @@ def test_n_best_segmentations_equal_enumeration_and_decode(spark):
     assert all(r.text == ((TEXTS | {9: text})[r.doc_id] or "") for r in rows)
 
 
+def test_all_words_at_once_equal_one_by_one_and_ties_stay_cheap():
+    """Made-up words with letters outside the vocabulary, of all lengths."""
+    rng = random.Random(4)
+    pieces = Pieces.load()
+    words = ["▁" + "".join(rng.choice("abcdeéß梦🙂-") for _ in range(rng.randint(0, 40))) for _ in range(500)]
+    assert pieces.two_best_of_all(words) == {w: pieces.two_best(w) for w in words}
+    assert pieces.two_best_of_all([]) == {}
+    # Very many segmentations of these are equally good.
+    for word, n in (("▁" + "-" * 3000, 3), ("▁" + "ab" * 300, 10)):
+        found = pieces.n_best(word, n)
+        assert len(set(found)) == n and found[0][0] == pieces.two_best(word)[1] and [f[0] for f in found] == sorted((f[0] for f in found), reverse=True)
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
