@@ -31,9 +31,11 @@ SCORE_STEP = 2.0**-20
 # Longer words are gone through one by one.
 SHORT_WORD = 24
 # Bytes of text whose words are gone through together.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # Spaces belong to the word after them.
-_WORD = re.compile(" *[^ ]+| +")
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Encoded rows that are spelled at a time.
+SPELL_ROWS = 500
 
 
 @dataclass
@@ -208,8 +210,7 @@ def encode_n_best(documents: DataFrame, pieces: Pieces, n: int) -> DataFrame:
         for batch in batches:
             for first, _, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
-                texts = [_WORD.findall(" " + text) if text else [] for text in part.column(1).to_pylist()]
-                texts = [[w.replace(" ", SPACE) for w in words] for words in texts]
+                texts = [_WORD.findall((" " + text).replace(" ", SPACE)) if text else [] for text in part.column(1).to_pylist()]
                 known = pieces.two_best_of_all(list({w for words in texts for w in words}))
                 rows = []
                 for doc, words in zip(part.column(0).to_pylist(), texts):
@@ -237,8 +238,10 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([spell(ids.as_py() or b"") for ids in batch.column(at)], pa.string())
-            yield pa.record_batch([*batch.columns, texts], [*batch.schema.names, "text"])
+            for first in range(0, batch.num_rows, SPELL_ROWS):
+                part = batch.slice(first, SPELL_ROWS)
+                texts = pa.array([spell(ids.as_py() or b"") for ids in part.column(at)], pa.string())
+                yield pa.record_batch([*part.columns, texts], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(read, encoded.withColumn("text", F.lit("")).schema)
 
