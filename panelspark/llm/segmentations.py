@@ -34,6 +34,8 @@ SHORT_WORD = 24
 CHUNK_BYTES = 1 << 19
 # Spaces belong to the word after them.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Words that a task remembers until it begins anew; each takes about 300 bytes.
+KNOWN_WORDS = 200_000
 # Encoded rows that are spelled at a time.
 SPELL_ROWS = 500
 
@@ -205,13 +207,16 @@ def encode_n_best(documents: DataFrame, pieces: Pieces, n: int) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[bytes, float, float]] = {}
         choices_of = lru_cache(10_000)(lambda word: pieces.n_best(word, n))
         names, kinds = ["doc_id", "rank", "score", "ids"], [pa.int64(), pa.int32(), pa.float64(), pa.binary()]
         for batch in batches:
             for first, _, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
                 texts = [_WORD.findall((" " + text).replace(" ", SPACE)) if text else [] for text in part.column(1).to_pylist()]
-                known = pieces.two_best_of_all(list({w for words in texts for w in words}))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                known |= pieces.two_best_of_all(list({w for words in texts for w in words}.difference(known)))
                 rows = []
                 for doc, words in zip(part.column(0).to_pylist(), texts):
                     for rank, (score, ids) in enumerate(text_segmentations(words, known, choices_of, n), 1):
