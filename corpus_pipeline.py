@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import line_chunks, packing, repeats, shingle_join, toxicity
+from panelspark.llm.columns import free_name
 from panelspark.llm.storage import saved
 
 # The shortest run of words that counts as a repeated passage.
@@ -28,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without runs of lines that stood elsewhere before; those left without any text go."""
-    return _shortened(docs, lambda d: line_chunks.remove_repeated_chunks(d).drop("removed_chunks"))
+    count = free_name(docs.columns, "removed_chunks")
+    return _shortened(docs, lambda d: line_chunks.remove_repeated_chunks(d, count).drop(count))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +51,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents after ``shorten``, n_chars brought up to date, without those that lost all their text by it."""
     has_text = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    after = shorten(docs.withColumn("_had_text", has_text))
+    had_text = free_name(docs.columns, "_had_text")
+    after = shorten(docs.withColumn(had_text, has_text))
     if "n_chars" in after.columns:
         after = after.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return after.where(~F.col("_had_text") | has_text).drop("_had_text")
+    return after.where(~F.col(had_text) | has_text).drop(had_text)
 
 
 STAGES = [

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelspark.llm.columns import free_name
 from panelspark.llm.storage import saved
 from panelspark.llm.text import SpanHash, mix, text_chunks, words
 
@@ -265,10 +266,11 @@ def keep_first_of_repeats(documents: DataFrame, length: int = 400, in_words: boo
     Letters that a removed span cuts in two go whole.
     """
     cut = without_repeats(documents, length, True, in_words).where("size(removed) > 0").dropDuplicates(["doc_id"])
-    shorter = cut.select(F.col("doc_id").alias("_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
-    joined = documents.join(shorter, F.col("doc_id").cast("long") == F.col("_id"), "left")
-    text = F.coalesce(F.translate("_kept", "\ufffd", ""), "text").alias("text")
-    return joined.select(*(text if c == "text" else F.col(c) for c in documents.columns))
+    own_id, kept = (free_name(documents.columns, name) for name in ("_id", "_kept"))
+    shorter = cut.select(F.col("doc_id").alias(own_id), F.make_valid_utf8(F.col("kept").cast("string")).alias(kept))
+    joined = documents.join(shorter, F.col("doc_id").cast("long") == F.col(own_id), "left")
+    text = F.coalesce(F.translate(kept, "\ufffd", ""), "text").alias("text")
+    return joined.select(*(text if c == "text" else F.col(f"`{c}`") for c in documents.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,16 @@ def test_pipeline_drops_only_documents_it_emptied(spark, stage):
     assert kept.columns == docs.columns and {r.doc_id: r.text for r in kept.collect()} == {k: texts[k] for k in (1, 3, 4, 5)}
 
 
+@pytest.mark.parametrize("stage", ["drop_repeated_lines", "drop_near_copies", "drop_repeated_passages"])
+def test_pipeline_keeps_columns_named_like_its_own(spark, stage):
+    names = ["_id", "_kept", "_repeated", "removed_chunks", "_had_text", "signature", "component_id"]
+    passage = "\n".join(f"line {i} of a shared passage" for i in range(20))
+    docs = frame(spark, {1: passage, 2: passage, 3: "own text"}).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    kept = getattr(corpus_pipeline, stage)(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r[names[0]] + r[names[3]] for r in kept.collect()} == {i: f"_id{i}removed_chunks{i}" for i in (1, 3)}
+
+
 def test_first_passage_stays_whole(spark):
     passage = " ".join(f"word{i}" for i in range(90))
     docs = frame(spark, {1: "start " + passage, 2: passage + " finish", 3: None, 4: "é" * 10})
