@@ -157,9 +157,9 @@ def test_payload_shapes(spark):
     import datetime as dt
 
     payloads = spark.createDataFrame([(i, dt.datetime(2026, 1, 5), b) for i, b in bodies], schemas.SCORE_PAYLOADS)
-    rows, valid = MR.payload_rows(payloads)
-    v = {r.payload_id: (r.valid, r.n_records) for r in valid.collect()}
-    assert v[1] == (True, 10) and v[2] == (True, 10)
-    assert not v[3][0] and not v[4][0] and not v[5][0] and not v[6][0] and v[7][0]
+    rows, judged = MR.payload_rows(payloads)
+    v = {r.payload_id: (r.reason, r.n_records) for r in judged.collect()}
+    assert v[1] == (None, 10) and v[2] == (None, 10)
+    assert [v[i][0] for i in range(3, 8)] == ["no_record_list", "no_records", "no_record_list", "no_GDP", None]
     got = {(r.payload_id, r._pos): r.gdp for r in rows.collect()}
     assert got[(8, 9)] == 12.5 and (8, 10) not in got
