@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BINS = 8
-DRAWS = 8
+# Samples of a fingerprint. A likeness of one half has a standard error of 0.1.
+DRAWS = 24
 
 
 def cheapest_draw(term: Column, log_weight: Column, draw: int) -> Column:
@@ -37,19 +37,14 @@ def cheapest_draw(term: Column, log_weight: Column, draw: int) -> Column:
 
 
 def fingerprint_terms(terms: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per document of ``terms`` (the keys, and the hashed words in ``term``) with an array of BINS * DRAWS samples.
+    """One row per document of ``terms`` (the keys, and the hashed words in ``term``) with an array of DRAWS samples.
 
-    A hash deals the words to bins, and each bin draws on its own: a word is
-    weighed DRAWS times, not once for every sample. The sample of a bin without
-    words is 0.
+    Every word takes part in every draw with its whole weight.
     """
-    log_weight, bin_of = F.log(F.count("*").cast("double")), F.pmod(F.xxhash64("term", F.lit(-1)), F.lit(BINS)).cast("int")
-    weights = terms.groupBy(*keys, "term").agg(log_weight.alias("_weight"))
+    weights = terms.groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("_weight"))
     draws = [F.min(cheapest_draw(F.col("term"), F.col("_weight"), k)).alias(f"_{k}") for k in range(DRAWS)]
-    drawn = weights.groupBy(*keys, bin_of.alias("_bin")).agg(*draws)
-    placed = [F.min(F.when(F.col("_bin") == b, F.col(f"_{k}"))).alias(f"_{b}_{k}") for b in range(BINS) for k in range(DRAWS)]
-    names = [F.coalesce(F.col(f"_{b}_{k}") % 65535 + 1, F.lit(0)) for b in range(BINS) for k in range(DRAWS)]
-    return drawn.groupBy(*keys).agg(*placed).select(*keys, F.array(*names).alias("samples"))
+    samples = F.array(*[F.pmod(F.col(f"_{k}"), F.lit(1 << 16)) for k in range(DRAWS)])
+    return weights.groupBy(*keys).agg(*draws).select(*keys, samples.alias("samples"))
 
 
 def hashed_words(text: Column) -> Column:
@@ -58,9 +53,8 @@ def hashed_words(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples of two fingerprints, among those that are not empty in both."""
-    count = lambda test: F.size(F.filter(F.zip_with(a, b, test), lambda x: x))
-    return count(lambda x, y: (x == y) & (x != 0)) / count(lambda x, y: (x != 0) | (y != 0))
+    """Share of equal samples of two fingerprints, an estimate of the generalised Jaccard similarity."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(DRAWS)
 
 
 def as_text(samples: Column) -> Column:

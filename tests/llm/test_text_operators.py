@@ -182,6 +182,15 @@ def test_fingerprints_follow_generalised_jaccard(spark):
     assert abs(sum(gaps) / len(gaps)) < 0.05 and rows[90].fingerprint == rows[91].fingerprint and rows[90].near_next == 1.0
 
 
+def test_fingerprints_weigh_a_dominant_word(spark):
+    texts = {}
+    for i in range(20):
+        rest = " ".join(f"w{i}x{j}" for j in range(70))
+        texts |= {2 * i: rest + f" top{i}" * 1000, 2 * i + 1: f"{rest} top{i}"}
+    near = [r.near_next for r in compare_with_edits(frame(spark, texts), slices=2).collect() if r.doc_id % 2 == 0]
+    assert len(near) == 20 and abs(sum(near) / 20 - 71 / 1070) < 0.05
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
