@@ -3,20 +3,20 @@
 A request names a country; a record matches when its stored name,
 lower-cased, equals the request's stripped and lower-cased text, so regex
 characters are literal and accents count. Requests are joined to records on
-(store, match key). Per-key facts (latest record, match count, position) are
-computed on the record side first, so the large, skewed request log meets a
-table with one row per key or a bounded number of rows per key; that side is
-broadcast when its size is checked small, and otherwise the shuffle join is
-left to adaptive execution, which splits a hot key's request partition.
+(store, match key). The record side is reduced to one row per key first, with
+the key's records as a sorted array where more than one may be asked for, so
+the large, skewed request log passes one join and each request takes its slice.
+The record side is broadcast when its size is checked small, and otherwise the
+shuffle join is left to adaptive execution, which splits a hot key's requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import iso_date_year, name_key, strip_ws
+from panelspark.functions import iso_date_year, name_key, nan_to_null, strip_ws
 from panelspark.operators.documents import flatten_documents
 from panelspark.operators.relational import record_view
 from panelspark.session import is_small, spread
@@ -24,10 +24,6 @@ from panelspark.session import is_small, spread
 RECORD_COLS = schemas.RECORD_NAMES + ["record_key"]
 
 
-def _record_order():
-    return [F.col("Year").asc_nulls_last(), F.col("record_key").asc()]
-
-
 def store_records(facts: DataFrame, countries: DataFrame, rates: DataFrame, docs: DataFrame) -> DataFrame:
     """Flat records of both stores with ``store``, ``match_key`` and ``record_key`` columns."""
     sql = record_view(facts, countries, rates).select(
@@ -54,26 +50,47 @@ def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame
     return reqs.withColumns({"request_country": strip_ws("country"), "match_key": name_key("country")})
 
 
-def _null_record_fields():
-    dtypes = {"Country": "string", "Year": "int", "Date": "string", "Population": "bigint", "record_key": "string"}
-    return [F.lit(None).cast(dtypes.get(c, "double")).alias(c) for c in RECORD_COLS]
-
-
 def _small(records: DataFrame, small: bool | None) -> bool:
     return is_small(records) if small is None else small
 
 
-def _expanding_join(requests: DataFrame, records: DataFrame, on, how: str, small: bool | None = None) -> DataFrame:
-    """Join requests to many records each.
+def record_series(records: DataFrame, undated_last: bool = True) -> DataFrame:
+    """One row per (store, match_key) with ``records``, its records in the order of (Year, record_key).
 
-    With a size-checked broadcast of the records, the requests are first
-    spread over all cores by request_id, since the join multiplies rows.
-    Otherwise both sides shuffle on the join key and adaptive execution
-    splits a hot key's partition.
+    Each is a struct of all other columns. Records without a year come last, or first.
     """
-    if _small(records, small):
-        return spread(requests, "request_id").join(F.broadcast(records), on, how)
-    return requests.join(records, on, how)
+    others = [c for c in records.columns if c not in ("store", "match_key", "Year", "record_key")]
+    behind = (F.col("Year").isNull() == F.lit(undated_last)).alias("_behind")
+    return records.groupBy("store", "match_key").agg(
+        F.sort_array(F.collect_list(F.struct(behind, "Year", "record_key", *others))).alias("records")
+    )
+
+
+def _with_series(requests: DataFrame, series: DataFrame, small: bool) -> DataFrame:
+    """Requests beside the records of their key.
+
+    With a broadcast of the records, the requests are first spread over all
+    cores by request_id, since each may be answered with many rows.
+    """
+    if small:
+        return spread(requests, "request_id").join(F.broadcast(series), ["store", "match_key"], "left")
+    return requests.join(series, ["store", "match_key"], "left")
+
+
+def _one_row_each(answers: DataFrame, status: Column, *echoed: str) -> DataFrame:
+    """A row for each of a request's ``records`` with their count and its position, or one row without record fields."""
+    n = F.size("records")
+    rows = answers.select("request_id", "store", status.alias("status"), *echoed, F.when(n > 0, n.cast("bigint")).alias("count"), F.posexplode_outer("records"))
+    position = F.coalesce(F.col("pos") + 1, F.lit(0)).alias("position")
+    return rows.select("request_id", "store", "status", *echoed, "count", position, *[F.col(f"col.{c}").alias(c) for c in RECORD_COLS])
+
+
+def _any_record() -> Column:
+    return F.coalesce(F.size("records") > 0, F.lit(False))
+
+
+def _between(records: Column, start: Column, end: Column) -> Column:
+    return F.filter(records, lambda r: (r["Year"] >= start) & (r["Year"] <= end))
 
 
 def answer_history(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
@@ -82,22 +99,9 @@ def answer_history(requests: DataFrame, records: DataFrame, small: bool | None =
     ``small`` says whether the records fit a broadcast; when None it is
     checked by counting them.
     """
-    reqs = distinct_requests(requests, "history")
-    w = Window.partitionBy("store", "match_key")
-    numbered = records.withColumns(
-        {"count": F.count(F.lit(1)).over(w), "position": F.row_number().over(w.orderBy(*_record_order())).cast("int")}
-    )
-    joined = _expanding_join(reqs.select("request_id", "store", "request_country", "match_key"), numbered, ["store", "match_key"], "left", small)
-    found = F.col("count").isNotNull()
-    return joined.select(
-        "request_id",
-        "store",
-        F.when(found, "ok").otherwise("not_found").alias("status"),
-        "request_country",
-        "count",
-        F.coalesce(F.col("position"), F.lit(0)).cast("int").alias("position"),
-        *RECORD_COLS,
-    )
+    series = record_series(records.select("store", "match_key", *RECORD_COLS))
+    answers = _with_series(distinct_requests(requests, "history"), series, _small(records, small))
+    return _one_row_each(answers, F.when(_any_record(), "ok").otherwise("not_found"), "request_country")
 
 
 def answer_latest(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
@@ -117,48 +121,72 @@ def _range_bounds(reqs: DataFrame) -> DataFrame:
     return reqs.withColumns({"_start": start, "_end": end, "_valid": F.coalesce(valid, F.lit(False))})
 
 
+def _range_status() -> Column:
+    return F.when(~F.col("_valid"), "invalid").when(_any_record(), "ok").otherwise("not_found")
+
+
 def answer_range(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
     """Records of each range request whose Year lies within the request's years.
 
     Dates must both be strict YYYY-MM-DD with the end year not before the
     start year, else the request is 'invalid'; only years are compared.
     """
-    reqs = _range_bounds(distinct_requests(requests, "range"))
-    valid = reqs.where("_valid")
-    recs = records.select("store", "match_key", *RECORD_COLS)
-    cond = [
-        valid["store"] == recs["store"],
-        valid["match_key"] == recs["match_key"],
-        recs["Year"] >= valid["_start"],
-        recs["Year"] <= valid["_end"],
-    ]
-    small = _small(recs, small)
-    left = spread(valid, "request_id") if small else valid
-    right = F.broadcast(recs) if small else recs
-    hits = left.alias("q").join(right.alias("r"), cond, "inner").select(
-        "q.request_id", "q.store", "q.request_country", "q.start_date", "q.end_date", *[F.col(f"r.{c}") for c in RECORD_COLS]
-    )
-    per_request = Window.partitionBy("store", "request_id")
-    hits = hits.withColumns(
-        {
-            "status": F.lit("ok"),
-            "count": F.count(F.lit(1)).over(per_request),
-            "position": F.row_number().over(per_request.orderBy(*_record_order())).cast("int"),
-        }
+    series = record_series(records.select("store", "match_key", *RECORD_COLS))
+    answers = _with_series(_range_bounds(distinct_requests(requests, "range")), series, _small(records, small))
+    answers = answers.withColumn("records", F.when(F.col("_valid"), _between(F.col("records"), F.col("_start"), F.col("_end"))))
+    return _one_row_each(answers, _range_status(), "request_country", "start_date", "end_date")
+
+
+def _json(*fields: Column | str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def record_bodies(records: DataFrame) -> DataFrame:
+    """Every record as the JSON object its store's view shows, in ``body``; missing numbers are null.
+
+    Records are encoded once here, however many requests ask for them.
+    """
+    doubles = {name for name, kind in records.dtypes if kind == "double"}
+    shown = [nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in schemas.RECORD_NAMES]
+    stored, document = _json(*shown, F.col("record_key").cast("bigint").alias("record_id")), _json(*shown, F.col("record_key").alias("id"))
+    body = F.when(F.col("store") == "sql", stored).otherwise(document)
+    return records.select("store", "match_key", "Year", "record_key", body.alias("body"))
+
+
+def answer_requests(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
+    """The API's complete response to every request of any kind: request_id, store, kind, status and ``response``, a JSON object.
+
+    An answered request echoes what was sent. Beside it stand the newest record
+    (latest), or the number of matching records and their list by (Year,
+    record_key), undated ones first (history, range). Other responses hold only
+    a ``detail`` that says why. A NULL country counts as empty in that text.
+    """
+    series = record_series(record_bodies(records), undated_last=False)
+    asked = _range_bounds(distinct_requests(requests))
+    answers = _with_series(asked, series, _small(records, small))
+    kind, found = F.col("kind"), F.col("records")
+    newest = F.array_max(F.transform(found, lambda r: r["Year"]))
+    latest = F.slice(F.filter(found, lambda r: r["Year"].eqNullSafe(newest)), 1, 1)
+    ranged = F.when(F.col("_valid"), _between(found, F.col("_start"), F.col("_end")))
+    answers = answers.withColumn("records", F.when(kind == "latest", latest).when(kind == "range", ranged).otherwise(found))
+    status = F.when(kind == "range", _range_status()).when(_any_record(), "ok").otherwise("not_found")
+
+    bodies = F.array_join(F.transform("records", lambda r: r["body"]), ",")
+    count, listed = F.size("records").alias("count"), F.concat(F.lit("["), bodies, F.lit("]"))
+    with_data = lambda head, data: F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"data":'), data, F.lit("}"))
+    answer = (
+        F.when(kind == "latest", with_data(_json("country"), bodies))
+        .when(kind == "range", with_data(_json("country", "start_date", "end_date", count), listed))
+        .otherwise(with_data(_json("country", count), listed))
     )
-    misses = reqs.join(hits.select("request_id").distinct(), "request_id", "left_anti").select(
-        "request_id",
-        "store",
-        F.when(F.col("_valid"), "not_found").otherwise("invalid").alias("status"),
-        "request_country",
-        "start_date",
-        "end_date",
-        F.lit(None).cast("bigint").alias("count"),
-        F.lit(0).alias("position"),
-        *_null_record_fields(),
+    both_dates = F.col("_start").isNotNull() & F.col("_end").isNotNull()
+    detail = (
+        F.when(F.col("status") == "invalid", F.when(both_dates, "end_date must be after start_date").otherwise("Invalid date format. Use YYYY-MM-DD"))
+        .when(kind == "range", "No records in the specified date range")
+        .otherwise(F.concat(F.lit("No records found for country: "), F.coalesce("country", F.lit(""))))
     )
-    cols = ["request_id", "store", "status", "request_country", "start_date", "end_date", "count", "position", *RECORD_COLS]
-    return hits.select(*cols).unionByName(misses.select(*cols))
+    response = F.when(F.col("status") == "ok", answer).otherwise(_json(detail.alias("detail")))
+    return answers.withColumn("status", status).select("request_id", "store", "kind", "status", response.alias("response"))
 
 
 def request_outcomes(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import requests as Q
 from panelspark.session import BROADCAST_ROW_LIMIT
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import read_table, read_tables
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,11 @@ def series_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct read requests per store, kind and answer status."""
     return Q.request_outcomes(_requests(spark, data_dir), records(spark, data_dir), records_fit_broadcast(spark, data_dir))
+
+
+def answer_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete JSON response to every request logged since, documents created in the meantime included."""
+    later, facts, countries, rates, docs, created = read_tables(
+        spark, data_dir, "later_requests", "indicator_facts", "economies", "rate_facts", "doc_records", "created_documents"
+    )
+    return Q.answer_requests(later, Q.store_records(facts, countries, rates, docs.unionByName(created)))

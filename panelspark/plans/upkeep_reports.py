@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import nan_to_null
 from panelspark.operators.revisions import apply_revisions
+from panelspark.operators.submissions import load_submitted
 from panelspark.operators.sync import sync_documents
 from panelspark.session import scratch_dir
 from panelspark.sources.sinks import write_snapshot
@@ -42,6 +43,19 @@ def sync_documents_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, sync_collection(spark, data_dir), "added_records")
 
 
+def take_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write a new snapshot of indicator_facts with the sound submissions, and every outcome and the held submissions beside it."""
+    result = load_submitted(*read_tables(spark, data_dir, "submitted_indicators", "economies", "indicator_facts"))
+    folder = out_dir or scratch_dir(spark, "submissions")
+    write_snapshot({"indicator_facts": result.indicator_facts, "submission_outcomes": result.outcomes, "held_submissions": result.held}, folder)
+    return folder
+
+
+def load_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every record that statistics offices sent in, with the figures that cannot be right."""
+    return read_table(spark, take_submissions(spark, data_dir), "submission_outcomes")
+
+
 def gdp_per_capita_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP divided by population beside the reported GNI per capita, for stored and submitted rows.
 
