@@ -104,11 +104,16 @@ def answer_history(requests: DataFrame, records: DataFrame, small: bool | None =
     return _one_row_each(answers, F.when(_any_record(), "ok").otherwise("not_found"), "request_country")
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """The record with the largest Year, then the smallest record_key, of each (store, match_key)."""
+    w = Window.partitionBy("store", "match_key").orderBy(F.col("Year").desc_nulls_last(), F.col("record_key").asc())
+    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def answer_latest(requests: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
     """The latest matching record (largest Year, then smallest record_key) of each latest request."""
     reqs = distinct_requests(requests, "latest")
-    w = Window.partitionBy("store", "match_key").orderBy(F.col("Year").desc_nulls_last(), F.col("record_key").asc())
-    latest = records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    latest = latest_records(records)
     right = F.broadcast(latest) if _small(latest, small) else latest
     joined = reqs.select("request_id", "store", "match_key").join(right, ["store", "match_key"], "left")
     found = F.col("record_key").isNotNull()

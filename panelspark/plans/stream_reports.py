@@ -36,7 +36,7 @@ def stream_series_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every latest request after the whole request log has streamed."""
     run = J.new_run(spark, "latest-request-stream")
     J.latest_request_stream(spark, data_dir, run)
-    return BatchCommitLog(spark, run.output).read_all("answers", J.LATEST_SCHEMA)
+    return J.latest_answers(spark, run)
 
 
 def stream_score_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_score_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, bundle = train_and_save(spark, data_dir)
     run = J.new_run(spark, "payload-score-stream")
     J.score_payload_stream(spark, data_dir, bundle, run)
-    return BatchCommitLog(spark, run.output).read_all("scores", J.SCORE_SCHEMA).drop("reason")
+    return J.payload_scores(spark, run).drop("reason")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,12 @@ class BatchCommitLog:
         return sorted(records, key=lambda r: r["batch_id"])
 
     def latest(self) -> dict | None:
-        done = self.committed()
-        return done[-1] if done else None
+        """The newest committed batch; only its own record is read."""
+        folder = self._Path(os.path.join(self.root, "_commits"))
+        if not self._fs.exists(folder):
+            return None
+        newest = max(status.getPath().getName() for status in self._fs.listStatus(folder))
+        return json.loads(self.spark.read.text(os.path.join(self.root, "_commits", newest)).first().value)
 
     def read_all(self, name: str, schema) -> DataFrame:
         """Union of table ``name`` over every committed batch."""

@@ -1,11 +1,11 @@
 """Streaming jobs that keep stored tables current as logs arrive.
 
-Every job reads its log with a file stream and handles each micro-batch in
-``foreachBatch`` with the same set-based operators as the batch reports,
-starting from the snapshot the previous batch committed. Spark's checkpoint
-records which input each batch covered; the commit log makes each batch's
-output appear exactly once, so a stop and restart resumes without loss or
-repeats.
+Every job reads its log with a file stream and uses the same set-based operators
+as the batch reports. Spark's checkpoint records which input each batch covered,
+and its streaming state which ids came before, so a copy counts once however late
+it comes and the work for it does not grow with the log. Answers go to Spark's own
+file sink. Jobs that change tables start each batch from the snapshot that the
+previous one committed. A stop and restart resumes without loss or repeats.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from panelspark.functions import name_key
 from panelspark.operators import changes as C
 from panelspark.operators import loads as L
 from panelspark.operators import requests as Q
-from panelspark.session import scratch_dir
-from panelspark.sources.tables import read_table
+from panelspark.session import cut_lineage, scratch_dir
+from panelspark.sources.tables import read_table, read_tables
 from panelspark.streaming.commits import BatchCommitLog
 from panelspark.streaming.sources import stream_table
 
@@ -91,8 +91,7 @@ def apply_sql_change_stream(spark: SparkSession, data_dir: str, run: StreamRun,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        done = log.read_all("change_statuses", STATUS_SCHEMA).select("change_id")
-        fresh = batch.where(F.col("store") == "sql").join(done, "change_id", "left_anti")
+        fresh = cut_lineage(batch)
         last = log.latest()
         meta = (last or {}).get("meta", {})
         economies = _current(log, spark, data_dir, "economies")
@@ -115,7 +114,7 @@ def apply_sql_change_stream(spark: SparkSession, data_dir: str, run: StreamRun,
             {"next_fact_id": max(next_fact, new_fact_ids + 1), "next_rate_id": max(next_rate, new_rate_ids + 1)},
         )
 
-    source = stream_table(spark, data_dir, "record_changes", files_per_trigger)
+    source = stream_table(spark, data_dir, "record_changes", files_per_trigger).where("store = 'sql'").dropDuplicates(["change_id"])
     return _run(source.writeStream.foreachBatch(handle), run, available_now)
 
 
@@ -126,40 +125,28 @@ def apply_document_change_stream(spark: SparkSession, data_dir: str, run: Stream
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        done = log.read_all("change_statuses", DOC_STATUS_SCHEMA).select("change_id")
-        fresh = batch.where(F.col("store") == "doc").join(done, "change_id", "left_anti")
-        docs = _current(log, spark, data_dir, "doc_records")
-        result = C.apply_document_changes(fresh, docs)
+        result = C.apply_document_changes(cut_lineage(batch), _current(log, spark, data_dir, "doc_records"))
         log.commit(batch_id, {"change_statuses": result.statuses, "doc_records": result.documents})
 
-    source = stream_table(spark, data_dir, "record_changes", files_per_trigger)
+    source = stream_table(spark, data_dir, "record_changes", files_per_trigger).where("store = 'doc'").dropDuplicates(["change_id"])
     return _run(source.writeStream.foreachBatch(handle), run, available_now)
 
 
 def latest_request_stream(spark: SparkSession, data_dir: str, run: StreamRun, files_per_trigger: int | None = None, available_now: bool = True):
     """Answer 'latest' requests as the log streams in, once per request id.
 
-    The latest record per (store, match key) is a static table computed once;
-    each micro-batch drops request ids already answered, then joins to it.
+    The latest record per (store, match key) is a static table, computed once
+    when the stream starts; each micro-batch only joins its new requests to it.
     """
-    log = BatchCommitLog(spark, run.output)
-    records = Q.store_records(
-        read_table(spark, data_dir, "indicator_facts"),
-        read_table(spark, data_dir, "economies"),
-        read_table(spark, data_dir, "rate_facts"),
-        read_table(spark, data_dir, "doc_records"),
-    )
-    answer_cols = ["request_id", "store", "status", *Q.RECORD_COLS]
+    records = Q.store_records(*read_tables(spark, data_dir, "indicator_facts", "economies", "rate_facts", "doc_records"))
+    requests = stream_table(spark, data_dir, "api_requests", files_per_trigger).dropDuplicates(["request_id"])
+    answers = Q.answer_latest(requests, cut_lineage(Q.latest_records(records)))
+    return _run(answers.writeStream.format("parquet").option("path", run.output), run, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        answered = log.read_all("answers", LATEST_SCHEMA).select("request_id")
-        fresh = batch.where(F.col("kind") == "latest").join(answered, "request_id", "left_anti")
-        log.commit(batch_id, {"answers": Q.answer_latest(fresh, records).select(*answer_cols)})
 
-    source = stream_table(spark, data_dir, "api_requests", files_per_trigger)
-    return _run(source.writeStream.foreachBatch(handle), run, available_now)
+def latest_answers(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """All answers so far; may be read while the stream runs."""
+    return spark.read.schema(LATEST_SCHEMA).parquet(run.output)
 
 
 LATEST_SCHEMA = (
@@ -176,17 +163,17 @@ def score_payload_stream(spark: SparkSession, data_dir: str, bundle_dir: str, ru
     from panelspark.plans.model_reports import score_payloads_with
 
     model, spec = load_bundle(spark, bundle_dir)
-    log = BatchCommitLog(spark, run.output)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        scored = log.read_all("scores", SCORE_SCHEMA).select("payload_id")
-        fresh = batch.join(scored, "payload_id", "left_anti").dropDuplicates(["payload_id"])
-        log.commit(batch_id, {"scores": score_payloads_with(model, spec, fresh).drop("last_gdp")})
+    def add(batch: DataFrame, batch_id: int) -> None:
+        score_payloads_with(model, spec, cut_lineage(batch)).drop("last_gdp").write.mode("append").parquet(run.output)
 
-    source = stream_table(spark, data_dir, "score_payloads", files_per_trigger)
-    return _run(source.writeStream.foreachBatch(handle), run, available_now)
+    source = stream_table(spark, data_dir, "score_payloads", files_per_trigger).dropDuplicates(["payload_id"])
+    return _run(source.writeStream.foreachBatch(add), run, available_now)
+
+
+def payload_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """All scores so far, one per payload, also when a restart scored its last batch once more."""
+    return spark.read.schema(SCORE_SCHEMA).parquet(run.output).dropDuplicates(["payload_id"])
 
 
 DEMAND_KEY = ["hour_start", "store", "country_key"]

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from panelspark import schemas
 from panelspark.operators import changes as C
 from panelspark.operators import loads as L
+from panelspark.operators.models import load_bundle
+from panelspark.plans.api_reports import series_latest
+from panelspark.plans.model_reports import score_payloads_with, train_and_save
 from panelspark.sources.tables import read_table
 from panelspark.streaming import jobs as J
 from panelspark.streaming.commits import BatchCommitLog
@@ -80,6 +83,42 @@ def test_sql_change_stream_restart(spark, src, tmp_path):
     assert len(BatchCommitLog(spark, run.output).committed()) == 4
 
 
+def test_document_change_stream_restart(spark, src, tmp_path):
+    data = str(tmp_path / "data")
+    _copy_static(spark, src, data, ["doc_records"])
+    log = read_table(spark, src, "record_changes")
+    parts, run = _chunks(log, ["received_at", "change_id"], 3), J.StreamRun(str(tmp_path / "run"))
+    for i, part in enumerate([parts[0], parts[1], parts[2].unionByName(parts[0].limit(40))]):
+        _land(spark, part, data, "record_changes", i)
+        J.apply_document_change_stream(spark, data, run)
+    batch = C.apply_document_changes(log, read_table(spark, src, "doc_records"))
+    commits = BatchCommitLog(spark, run.output)
+    assert_same_rows(spark_rows(commits.read_all("change_statuses", J.DOC_STATUS_SCHEMA)), spark_rows(batch.statuses))
+    assert commits.read_latest("doc_records", schemas.DOC_RECORDS).count() == batch.documents.count()
+
+
+def test_latest_request_stream_restart(spark, src, tmp_path):
+    data = str(tmp_path / "data")
+    _copy_static(spark, src, data, ["economies", "indicator_facts", "rate_facts", "doc_records"])
+    parts, run = _chunks(read_table(spark, src, "api_requests"), ["received_at", "request_id"], 3), J.StreamRun(str(tmp_path / "run"))
+    for i, part in enumerate([parts[0], parts[1], parts[2].unionByName(parts[0].limit(40))]):
+        _land(spark, part, data, "api_requests", i)
+        J.latest_request_stream(spark, data, run)
+    assert_same_rows(spark_rows(J.latest_answers(spark, run)), spark_rows(series_latest(spark, src)))
+
+
+def test_payload_score_stream_restart(spark, src, tmp_path):
+    data, payloads = str(tmp_path / "data"), read_table(spark, src, "score_payloads")
+    bundle = train_and_save(spark, src)[3]
+    parts, run = _chunks(payloads, ["payload_id"], 2), J.StreamRun(str(tmp_path / "run"))
+    for i, part in enumerate([parts[0], parts[1].unionByName(parts[0].limit(3))]):
+        _land(spark, part, data, "score_payloads", i)
+        J.score_payload_stream(spark, data, bundle, run)
+    model, spec = load_bundle(spark, bundle)
+    whole = score_payloads_with(model, spec, payloads.dropDuplicates(["payload_id"])).drop("last_gdp")
+    assert_same_rows(spark_rows(J.payload_scores(spark, run)), spark_rows(whole))
+
+
 def test_panel_ingest_stream_restart(spark, src, tmp_path):
     data = str(tmp_path / "data")
     _copy_static(spark, src, data, ["economies", "indicator_facts", "rate_facts"])
