@@ -35,7 +35,7 @@ def fit_log_odds(df: DataFrame, features: Sequence[str], outcome: str) -> Linear
     scaled = [((F.col(c) - m) / s if s else F.lit(0.0)).alias(c) for c, m, s in zip(features, means, scales)]
     rows = assemble_features(df.select(*scaled, F.col(outcome).cast("double").alias("_label")), features)
     # Spark halves the penalty; the features are scaled already.
-    solver = LogisticRegression(featuresCol="features", labelCol="_label", regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=500)
+    solver = LogisticRegression(featuresCol="features", labelCol="_label", regParam=2 * PENALTY, standardization=False, tol=1e-10, maxIter=500)
     fitted = solver.fit(rows)
     weights = tuple(float(w) for w in fitted.coefficients)
     return LinearModel(tuple(features), means, scales, float(fitted.intercept), weights, sum(s > 0 for s in scales))
