@@ -9,9 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Pairs that a task redraws at a time.
+DRAWS_AT_ONCE = 1 << 18
+
 
 def long_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "measure", value: str = "value") -> DataFrame:
     """Unpivot ``cols`` into (keys, name, value) rows; NULL values are kept."""
@@ -192,6 +197,40 @@ def lag_regression(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFr
     )
 
 
+def _hashed(numbers: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """XXH64 of 32-bit ``numbers``, as ``F.xxhash64`` continues a hash with one more integer column."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    h = (seed + p5 + np.uint64(4)) ^ (numbers.astype(np.uint64) * p1)
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * p2 + p3
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+def _replicate_lines(x: np.ndarray, y: np.ndarray, seed: int, n_boot: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes and intercepts of the lines through redrawn pairs; draws of a single x have no line."""
+    n, slopes, intercepts = len(x), [], []
+    replicates = _hashed(np.arange(n_boot), np.array([seed], np.int64).view(np.uint64))
+    for some in np.array_split(replicates, -(-n_boot * n // DRAWS_AT_ONCE)):
+        at = _hashed(np.arange(n)[:, None], some).view(np.int64) % n
+        xs, ys = x[at], y[at]
+        sx, sy = xs.sum(0), ys.sum(0)
+        spread_x = (xs * xs).sum(0) - sx * sx / n
+        line = ~(spread_x <= 0)
+        slope = ((xs * ys).sum(0) - sx * sy / n)[line] / spread_x[line]
+        slopes.append(slope)
+        intercepts.append((sy[line] - slope * sx[line]) / n)
+    return np.concatenate(slopes), np.concatenate(intercepts)
+
+
+def _percentile(ordered: np.ndarray, q: float) -> np.ndarray:
+    """The ``q``-th percentile of each sorted row, interpolated linearly."""
+    last = ordered.shape[1] - 1
+    at = last * (q / 100.0)
+    low, high = ordered[:, int(at)], ordered[:, min(int(at) + 1, last)]
+    return low + (high - low) * (at - int(at))
+
+
 def regression_band(df: DataFrame, keys: Sequence[str], x: str, y: str, n_boot: int = 1000, points: int = 100, level: float = 95.0, seed: int = 42) -> DataFrame:
     """Bootstrap confidence band around the least-squares line of ``y`` on ``x``, per series.
 
@@ -199,13 +238,14 @@ def regression_band(df: DataFrame, keys: Sequence[str], x: str, y: str, n_boot:
     replacement (indices from a seeded hash, so runs repeat exactly) and
     fits a line; at ``points`` evenly spaced x values the band is the
     ``(100 - level) / 2`` and ``(100 + level) / 2`` percentiles of the
-    replicate lines, interpolated linearly. A series' pairs (one per time
-    step) and its replicate lines (``n_boot``) are the only arrays held.
+    replicate lines, interpolated linearly. Spark deals the series to all
+    cores; a series' pairs (one per time step) and its replicate lines
+    (``n_boot``) are the only arrays held.
     """
     xs, ys = F.col(x), F.col(y)
     pairs = df.where(xs.isNotNull() & ys.isNotNull())
     series = pairs.groupBy(*keys).agg(
-        F.collect_list(F.struct(xs.alias("x"), ys.alias("y"))).alias("_pts"),
+        F.collect_list(F.struct(xs.cast("double").alias("x"), ys.cast("double").alias("y"))).alias("_pts"),
         F.min(xs).alias("_lo"),
         F.max(xs).alias("_hi"),
         F.regr_slope(ys, xs).alias("_slope"),
@@ -213,50 +253,30 @@ def regression_band(df: DataFrame, keys: Sequence[str], x: str, y: str, n_boot:
     ).where(F.size("_pts") >= 2)
     from panelspark.session import spread
 
-    reps = spread(series, *keys).select(*keys, "_pts", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
-    n = F.size("_pts")
-    key_cols = [F.col(k) for k in keys]
-    draw = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda j: F.element_at(F.col("_pts"), (F.pmod(F.xxhash64(F.lit(seed), *key_cols, F.col("_b"), j), n.cast("long")) + 1).cast("int")),
-    )
-    zero = F.struct(F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"), F.lit(0.0).alias("sxx"), F.lit(0.0).alias("sxy"))
-    sums = F.aggregate(
-        draw,
-        zero,
-        lambda acc, p: F.struct(
-            (acc["sx"] + p["x"]).alias("sx"),
-            (acc["sy"] + p["y"]).alias("sy"),
-            (acc["sxx"] + p["x"] * p["x"]).alias("sxx"),
-            (acc["sxy"] + p["x"] * p["y"]).alias("sxy"),
-        ),
-    )
-    fits = reps.select(*keys, n.cast("double").alias("_n"), sums.alias("_s"))
-    sxx_c = F.col("_s.sxx") - F.col("_s.sx") * F.col("_s.sx") / F.col("_n")
-    slope = F.when(sxx_c > 0, (F.col("_s.sxy") - F.col("_s.sx") * F.col("_s.sy") / F.col("_n")) / sxx_c)
-    fits = fits.select(*keys, slope.alias("slope"), ((F.col("_s.sy") - slope * F.col("_s.sx")) / F.col("_n")).alias("intercept"))
-    lines = fits.where(F.col("slope").isNotNull()).groupBy(*keys).agg(F.collect_list(F.struct("slope", "intercept")).alias("_lines"))
-    grid = series.join(lines, list(keys)).select(
-        *keys, "_lo", "_hi", "_slope", "_icpt", "_lines", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
+    steps = np.arange(points)[:, None]
+
+    @F.pandas_udf("lower array<double>, upper array<double>, replicates int")
+    def band(xs: pd.Series, ys: pd.Series, lo: pd.Series, hi: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        rows = []
+        for x, y, low, high, own_seed in zip(xs, ys, lo, hi, seeds):
+            slope, intercept = _replicate_lines(x, y, own_seed, n_boot)
+            if not len(slope):
+                rows.append((None, None, 0))
+                continue
+            lines = np.sort(intercept + slope * (low + steps * (high - low) / float(points - 1)), axis=1)
+            rows.append((_percentile(lines, (100.0 - level) / 2.0), _percentile(lines, (100.0 + level) / 2.0), len(slope)))
+        return pd.DataFrame(rows, columns=["lower", "upper", "replicates"])
+
+    found = band(F.col("_pts.x"), F.col("_pts.y"), "_lo", "_hi", F.xxhash64(F.lit(seed), *keys))
+    bands = spread(series, *keys).select(*keys, "_lo", "_hi", "_slope", "_icpt", found.alias("_band"))
+    grid = bands.select("*", F.posexplode(F.arrays_zip("_band.lower", "_band.upper")).alias("point", "_at"))
     xp = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / float(points - 1)
-    grid = grid.withColumn("x", xp)
-    preds = F.array_sort(F.transform(F.col("_lines"), lambda s: s["intercept"] + s["slope"] * F.col("x")))
-    grid = grid.withColumn("_p", preds)
-
-    def pct(q: float):
-        pos = (F.size("_p") - 1).cast("double") * (q / 100.0)
-        lo = F.floor(pos).cast("int")
-        hi = F.least(lo + 1, F.size("_p") - 1)
-        a, b = F.element_at("_p", lo + 1), F.element_at("_p", hi + 1)
-        return a + (b - a) * (pos - lo)
-
-    return grid.select(
+    return grid.withColumn("x", xp).select(
         *keys,
         F.col("point").cast("int"),
         "x",
         (F.col("_icpt") + F.col("_slope") * F.col("x")).alias("fit"),
-        pct((100.0 - level) / 2.0).alias("lower"),
-        pct((100.0 + level) / 2.0).alias("upper"),
-        F.size("_p").alias("replicates"),
+        F.col("_at.lower").alias("lower"),
+        F.col("_at.upper").alias("upper"),
+        F.col("_band.replicates").alias("replicates"),
     )

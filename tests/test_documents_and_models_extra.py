@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from panelspark.operators import stats as A
 from panelspark.operators import trees as T
 from panelspark.plans import document_reports as D
 from panelspark.plans import model_reports as MR
@@ -43,6 +47,17 @@ def test_regression_band_properties(spark, d):
     assert inside >= 0.9 * len(a)
 
 
+def test_regression_band_of_many_series(spark):
+    """Made-up series on noisy lines: the seeded hash draws the pairs, and hundreds of bands take seconds."""
+    points = spark.range(400 * 40).selectExpr("id % 400 AS k", "double(id div 400) AS x", "3 * (id div 400) + hash(id) % 10 AS y")
+    start = time.monotonic()
+    rows = A.regression_band(points, ["k"], "x", "y").toPandas()
+    assert time.monotonic() - start < 40
+    assert len(rows) == 400 * 100 and (rows["replicates"] == 1000).all() and (rows["lower"] < rows["upper"]).all()
+    numbers = spark.range(50).select(F.xxhash64(F.lit(7)).alias("seed"), F.xxhash64(F.lit(7), F.col("id").cast("int")).alias("h")).toPandas()
+    assert (A._hashed(np.arange(50), numbers["seed"].to_numpy().view(np.uint64)).view(np.int64) == numbers["h"]).all()
+
+
 def test_tree_grid_properties(spark, d):
     grid = MR.fit_gdp_tree_grid(spark, d).toPandas()
     per = grid.groupby("country_id")
