@@ -16,6 +16,7 @@ does so while members of a group meet, so most of their pairs are never written.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -68,6 +69,9 @@ class SizeBands:
 
     def __init__(self, percent: int):
         self.percent, self.cuts = percent, [1]
+        # Members that a signature covers on average, and the partitions with fewer than two in a signature, for each difference.
+        covers = 2 * (PARTS - 1) / PARTS * (100 + percent) / (2 * max(100 - percent, 1))
+        self.spare = 2 * PARTS * (1 + covers) * math.exp(-covers)
 
     def tops(self, n: int) -> list[int]:
         """The largest set size of each range that a set of ``n`` members signs."""
@@ -81,17 +85,18 @@ class SizeBands:
 def signatures(members: np.ndarray, bands: SizeBands) -> np.ndarray:
     """Signatures of one set; none where only equal sets are similar enough.
 
-    Subsets with fewer than two members would be shared by chance. They are
-    left out unless the set has more partitions with such subsets than there
-    are spare ones: of two similar sets either one has a full subset in a
-    partition that matches, or both keep the small ones.
+    Subsets with few members would be shared by chance. Each set leaves out
+    those below a size of its own: the largest one that no more partitions fall
+    short of than there are spare ones. Two similar sets agree in one partition
+    more than that, so one of these is full by the larger of their two sizes,
+    and both sign the subset that they share there.
     """
     out = []
     for top in bands.tops(len(members)):
         differ = 2 * top * (100 - bands.percent) // (100 + bands.percent)
         if not differ:
             continue
-        spare = differ // 32
+        spare = math.ceil(differ * bands.spare)
         n = differ // 2 + 1 + spare
         cell = ((members >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64) * PARTS
         cell += (members & np.uint64(0xFFFFFF)).astype(np.int64) % PARTS
@@ -101,9 +106,8 @@ def signatures(members: np.ndarray, bands: SizeBands) -> np.ndarray:
         sums = sums.reshape(n, PARTS)
         rest, left = sums.sum(1, keepdims=True) - sums, held.sum(1, keepdims=True) - held
         name = np.arange(n * PARTS, dtype=np.uint64).reshape(n, PARTS) + np.uint64(top << 24)
-        signed = mix(rest + mix(name))
-        small = left < 2
-        out.append(signed.ravel() if small.any(1).sum() > spare else signed[~small])
+        least = np.partition(left.min(1), spare)[spare]
+        out.append(mix(rest + mix(name))[left >= least])
     return np.concatenate(out) if out else members[:0]
 
 

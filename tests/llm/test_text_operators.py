@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from panelspark.llm.components import connected_components
 from panelspark.llm.fingerprints import compare_with_edits
 from panelspark.llm.line_chunks import remove_repeated_chunks
 from panelspark.llm.repeats import keep_first_of_repeats, without_repeats
-from panelspark.llm.shingle_join import keep_first_of_similar, similar_documents
+from panelspark.llm.shingle_join import SizeBands, keep_first_of_similar, signatures, similar_documents
 
 SCHEMA = "doc_id long, text string, sketch string, score double"
 
@@ -59,6 +60,22 @@ def test_similar_documents_equal_brute_force(spark):
     assert len(set(name.values())) < len(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_only_similar_sets_share_signatures(percent):
+    rng, bands = np.random.default_rng(3), SizeBands(percent)
+    draw = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    for n in [*range(8, 60), 110, 250, 900]:
+        own = draw(n)
+        for gone in range(n * (100 - percent) // 100 + 1):
+            # As many new members as the similarity still allows.
+            new = max((100 * (n - gone) - percent * n) // percent, 0)
+            other = np.concatenate([own[gone:], draw(new)])
+            assert np.intersect1d(signatures(own, bands), signatures(other, bands)).size or n * 100 // percent == n
+    signed = [np.unique(signatures(draw(110), bands)) for _ in range(300)]
+    shared = sum(map(len, signed)) - len(np.unique(np.concatenate(signed)))
+    assert shared < 300
+
+
 def test_near_copies_keep_their_first(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = frame(spark, {5: text, 7: text + " end", 9: "other words stand here alone", 10: None})
