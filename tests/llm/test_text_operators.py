@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from panelspark.llm.components import connected_components
 from panelspark.llm.fingerprints import compare_with_edits
-from panelspark.llm.line_chunks import remove_repeated_chunks
+from panelspark.llm.line_chunks import chunk_borders, remove_repeated_chunks, without_chunks
 from panelspark.llm.repeats import keep_first_of_repeats, without_repeats
 from panelspark.llm.shingle_join import SizeBands, keep_first_of_similar, signatures, similar_documents
 
@@ -184,6 +184,17 @@ def test_repeated_runs_of_lines_equal_brute_force(spark):
     assert {r.doc_id: (r.text, r.removed_chunks) for r in rows} == expected
 
 
+def test_chunk_borders_follow_the_lines_and_matches_compare_bytes():
+    passage = [b"shared line %d" % i for i in range(40)]
+    own = {i for i in chunk_borders(passage) if 4 <= i < 36}
+    shifted = {i - 3 for i in chunk_borders([b"one", b"two", b"three", *passage, b"end"])}
+    assert len(own) >= 5 and len(own & shifted) >= len(own) - 1
+    assert chunk_borders([b"alone"]) == [0, 1] and min(b - a for a, b in zip(chunk_borders(passage), chunk_borders(passage)[1:])) >= 2
+    # Made-up matches: the second names lines whose bytes differ from those found first.
+    found = [{"line": 0, "content": b"a\nb"}, {"line": 2, "content": b"c\nx"}]
+    assert without_chunks("a\nb\nc\nd", found) == ("c\nd", 1)
+
+
 def test_fingerprints_follow_generalised_jaccard(spark):
     texts = sample_texts(3) | {90: "same text here", 91: "same text here"}
     rows = {r.doc_id: r for r in compare_with_edits(frame(spark, texts), slices=3).collect()}
