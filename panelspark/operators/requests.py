@@ -6,8 +6,9 @@ characters are literal and accents count. Requests are joined to records on
 (store, match key). The record side is reduced to one row per key first, with
 the key's records as a sorted array where more than one may be asked for, so
 the large, skewed request log passes one join and each request takes its slice.
-The record side is broadcast when its size is checked small, and otherwise the
-shuffle join is left to adaptive execution, which splits a hot key's requests.
+The record side is broadcast when its size is checked small. Otherwise the
+requests for a key that many ask for are dealt to several tasks, each with its
+own copy of that key's records: a request is small, but its answer is not.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from panelspark import schemas
 from panelspark.functions import iso_date_year, name_key, nan_to_null, strip_ws
 from panelspark.operators.documents import flatten_documents
 from panelspark.operators.relational import record_view
-from panelspark.session import is_small, spread
+from panelspark.session import cut_lineage, is_small, spread
 
 RECORD_COLS = schemas.RECORD_NAMES + ["record_key"]
+# How many requests for one key are answered together, at about 50 records each.
+SHARE_REQUESTS = 20_000
 
 
 def store_records(facts: DataFrame, countries: DataFrame, rates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -70,11 +73,21 @@ def _with_series(requests: DataFrame, series: DataFrame, small: bool) -> DataFra
     """Requests beside the records of their key.
 
     With a broadcast of the records, the requests are first spread over all
-    cores by request_id, since each may be answered with many rows.
+    cores by request_id, since each may be answered with many rows. Without it
+    they are spread by key and share, over more tasks the more requests there are.
     """
     if small:
         return spread(requests, "request_id").join(F.broadcast(series), ["store", "match_key"], "left")
-    return requests.join(series, ["store", "match_key"], "left")
+    keys = ["store", "match_key"]
+    asked = cut_lineage(requests.groupBy(*keys).agg(F.count("*").alias("_asked")))
+    total = asked.agg(F.sum("_asked")).first()[0] or 0
+    shares = asked.select(*keys, F.ceil(F.col("_asked") / SHARE_REQUESTS).cast("int").alias("_shares")).where("_shares > 1")
+    # At most one row for every SHARE_REQUESTS requests.
+    n_shares, shares = F.coalesce("_shares", F.lit(1)), F.broadcast(shares)
+    dealt = requests.join(shares, keys, "left").withColumn("_share", F.pmod(F.xxhash64("request_id"), n_shares).cast("int")).drop("_shares")
+    copied = series.join(shares, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1))).drop("_shares")
+    dealt = spread(dealt, *keys, "_share", least=total // SHARE_REQUESTS)
+    return dealt.join(copied, [*keys, "_share"], "left").drop("_share")
 
 
 def _one_row_each(answers: DataFrame, status: Column, *echoed: str) -> DataFrame:

@@ -9,6 +9,9 @@ import re
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from panelspark.operators import requests as Q
 from panelspark.plans import api_reports as AR
 from tests.change_simulator import strip
 from tests.conftest import data_root
@@ -88,3 +91,25 @@ def test_history_and_range(spark, folder):
         ranged[st] = ranged.get(st, 0) + 1
     assert sum(v for (s, k, st), v in by.items() if k == "range" and st == "ok") == ranged.get("ok", 0)
     assert sum(v for (s, k, st), v in by.items() if k == "range" and st == "invalid") == ranged.get("invalid", 0)
+
+
+def test_requests_for_one_country_are_answered_by_many_tasks(spark, monkeypatch):
+    """Made-up records and requests: nine in ten name the same country, some an unknown one."""
+    monkeypatch.setattr(Q, "SHARE_REQUESTS", 50)
+    names = ["Atlantis", "Lemuria"]
+    numbers = [F.col("year").cast("double").alias(c) for c in Q.RECORD_COLS if c not in ("Country", "Year", "Date", "record_key")]
+    years = spark.createDataFrame([(name, 2000 + i) for name in names for i in range(20)], "name string, year int")
+    records = years.select(
+        F.lit("doc").alias("store"), F.lower("name").alias("match_key"), F.col("name").alias("Country"), F.col("year").alias("Year"),
+        F.concat("year", F.lit("-01-01")).alias("Date"), *numbers, F.concat("name", "year").alias("record_key"),
+    )
+    country = F.when(F.col("id") % 10 > 0, names[0]).when(F.col("id") % 20 == 0, names[1]).otherwise("Nowhere at all")
+    requests = spark.range(2000).select(
+        F.col("id").alias("request_id"), F.lit("doc").alias("store"), F.lit("history").alias("kind"), country.alias("country"),
+        F.lit(None).cast("string").alias("start_date"), F.lit(None).cast("string").alias("end_date"),
+    )
+    answers = Q.answer_history(requests, records, small=False)
+    hot = answers.where(F.col("request_country") == names[0]).groupBy(F.spark_partition_id()).agg(F.count_distinct("request_id").alias("n")).toPandas()
+    assert hot.n.sum() == 1800 and hot.n.max() < 600 and len(hot) > 8
+    broadcast = Q.answer_history(requests, records, small=True)
+    assert answers.exceptAll(broadcast).isEmpty() and broadcast.exceptAll(answers).isEmpty()
