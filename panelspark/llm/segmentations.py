@@ -97,10 +97,14 @@ class Pieces:
 
     @cached_property
     def hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of all pieces with their ids and scores, and which leading 20 bits occur among the hashes."""
-        ends = np.cumsum([0, *(len(piece.encode()) for piece in self.scores)])
-        hashes = SpanHash(np.frombuffer("".join(self.scores).encode(), np.uint8))(ends[:-1], ends[1:])
-        ids, scores = (np.array(x) for x in zip(*self.scores.values()))
+        """Sorted hashes of all pieces with their ids and scores, and which leading 20 bits occur among the hashes.
+
+        Letters of one byte without a piece, such as line breaks, count as pieces: their byte spells them.
+        """
+        pieces = {chr(b): (self.byte_ids[b], self.unknown) for b in range(128)} | self.scores
+        ends = np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
+        hashes = SpanHash(np.frombuffer("".join(pieces).encode(), np.uint8))(ends[:-1], ends[1:])
+        ids, scores = (np.array(x) for x in zip(*pieces.values()))
         order, leading = np.argsort(hashes), np.zeros(1 << 20, bool)
         leading[hashes >> np.uint64(44)] = True
         return hashes[order], ids[order], scores[order], leading
@@ -180,9 +184,8 @@ def text_segmentations(
     words: list[str], known: dict[str, tuple[bytes, float, float]], choices_of: Callable[[str], list], n: int
 ) -> list[tuple[float, bytes]]:
     """The ``n`` best segmentations of a text from those of its words, as (score, ids)."""
-    best = [known[w] for w in words]
-    ids, total = [b[0] for b in best], sum(b[1] for b in best)
-    gaps = np.array([b[2] for b in best])
+    ids, scores, gaps = map(list, zip(*map(known.__getitem__, words))) if words else ([], [], [])
+    total, gaps = sum(scores), np.array(gaps)
     # Only the n - 1 words with the closest second choice can differ among the n best.
     open_words = np.argsort(gaps, kind="stable")[: n - 1]
     open_words = open_words[np.isfinite(gaps[open_words])].tolist()
@@ -216,7 +219,7 @@ def encode_n_best(documents: DataFrame, pieces: Pieces, n: int) -> DataFrame:
                 texts = [_WORD.findall((" " + text).replace(" ", SPACE)) if text else [] for text in part.column(1).to_pylist()]
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                known |= pieces.two_best_of_all(list({w for words in texts for w in words}.difference(known)))
+                known |= pieces.two_best_of_all(list(set().union(*texts).difference(known)))
                 rows = []
                 for doc, words in zip(part.column(0).to_pylist(), texts):
                     for rank, (score, ids) in enumerate(text_segmentations(words, known, choices_of, n), 1):

@@ -95,6 +95,14 @@ def test_blocks_reach_aliases_and_explicit_allows_win(spark):
 TEXTS = {1: "Hello, wörld!  It's 12 o'clock...", 2: None, 3: "", 4: "a\n b\t梦 <|endoftext|> END", 5: "word " * 90, 6: "…. x≠y é"}
 
 
+def test_words_across_line_breaks_are_segmented_together(monkeypatch):
+    pieces = Pieces.load()
+    words = ["▁end.\nThe", "▁a\n\n\tb", "\n", "▁plain"]
+    expected = {w: pieces.two_best(w) for w in words}
+    monkeypatch.setattr(Pieces, "two_best", None)
+    assert pieces.two_best_of_all(words) == expected
+
+
 def test_n_best_segmentations_equal_enumeration_and_decode(spark):
     pieces = Pieces.load()
 
