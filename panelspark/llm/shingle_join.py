@@ -1,10 +1,11 @@
-"""Exact Jaccard self-join of documents on word n-grams, by enumerated partition signatures.
+"""Exact Jaccard self-join of documents on word n-grams that meet in rare n-grams.
 
-Two sets of similar size that reach the wanted similarity differ in at most k
-members. The feature domain is dealt to so many partitions that some of them
-hold at most one difference, and each partition to three parts. Leaving out one
-part at a time then yields a signature that both sets share. Sets that share a
-signature are compared exactly, so the join finds every link and no other.
+All n-grams have one order, with those that many documents hold at its end. Two
+sets that reach the wanted similarity share so many members that one of these
+is among the first few of both. Each set signs its first few, and sets that
+share a signature are compared exactly, so the join finds every link and no
+other. Passages that unrelated documents share are common, so they bring those
+documents together only where nearly all of a text consists of them.
 
 Documents with equal sets stand for one another. Inside a group that shares a
 signature, members are first compared with one pivot and not with each other.
@@ -16,9 +17,9 @@ does so while members of a group meet, so most of their pairs are never written.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,16 @@ from panelspark.llm.storage import saved
 from panelspark.llm.text import LOWER, SpanHash, mix, text_chunks, words
 from panelspark.session import spread
 
-PARTS = 3
+# One document in so many is read to learn which n-grams are common, and so many of these are told apart.
+# This sets the order of n-grams alone; every order leads to the same links.
+SAMPLE_SHARE = 16
+COMMON_GRAMS = 1 << 18
 # Bits of the smallest sketch.
 SKETCH_BITS = 1024
 # Words of 64 bits in an outline, the sketch folded to a fixed length.
-OUTLINE_WORDS = 4
+OUTLINE_WORDS = 16
 # With so few pairs left for each member of a group, all of them are compared without further pivots.
-PAIRS_PER_MEMBER = 16
+PAIRS_PER_MEMBER = 1
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -69,46 +73,68 @@ class SizeBands:
 
     def __init__(self, percent: int):
         self.percent, self.cuts = percent, [1]
-        # Members that a signature covers on average, and the partitions with fewer than two in a signature, for each difference.
-        covers = 2 * (PARTS - 1) / PARTS * (100 + percent) / (2 * max(100 - percent, 1))
-        self.spare = 2 * PARTS * (1 + covers) * math.exp(-covers)
 
-    def tops(self, n: int) -> list[int]:
-        """The largest set size of each range that a set of ``n`` members signs."""
+    def starts(self, n: int) -> list[int]:
+        """The smallest set size of each range that a set of ``n`` members signs, its own range first."""
         p = self.percent
         while len(self.cuts) < 3 or self.cuts[-2] <= n * 100 // p:
             self.cuts.append(max(self.cuts[-1] + 1, -(-self.cuts[-1] * 10_000 // (p * p))))
         at = int(np.searchsorted(self.cuts, n, "right"))
-        return [self.cuts[i] - 1 for i in (at, at + 1) if i == at or n * 100 // p >= self.cuts[at]]
+        return self.cuts[at - 1 : at + (n * 100 // p >= self.cuts[at])]
 
 
-def signatures(members: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """Signatures of one set; none where only equal sets are similar enough.
+@dataclass(frozen=True)
+class CommonGrams:
+    """The n-grams that most documents of a sample hold, in ascending order, and how many hold each."""
 
-    Subsets with few members would be shared by chance. Each set leaves out
-    those below a size of its own: the largest one that no more partitions fall
-    short of than there are spare ones. Two similar sets agree in one partition
-    more than that, so one of these is full by the larger of their two sizes,
-    and both sign the subset that they share there.
+    grams: np.ndarray
+    counts: np.ndarray
+
+    def count(self, members: np.ndarray) -> np.ndarray:
+        """The count of each member; 0 for those that are not common."""
+        if not len(self.grams):
+            return np.zeros(len(members), np.int64)
+        at = np.minimum(np.searchsorted(self.grams, members), len(self.grams) - 1)
+        return np.where(self.grams[at] == members, self.counts[at], 0)
+
+
+NONE_COMMON = CommonGrams(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
+def common_grams(documents: DataFrame, size: int) -> CommonGrams:
+    """The most common word n-grams of ``documents`` (doc_id, text), by a fixed share of them."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in shingle_sets(batch.column(0), size):
+                yield pa.record_batch([pa.array(members.view(np.int64))], ["gram"])
+
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
+    counts = sample.mapInArrow(grams, "gram long").groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    found = counts.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
+    held, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(held)
+    return CommonGrams(held[order], n[order])
+
+
+def signatures(members: np.ndarray, bands: SizeBands, common: CommonGrams = NONE_COMMON) -> np.ndarray:
+    """Signatures of one set: its rarest members, for each range of sizes; none where only equal sets are similar enough.
+
+    Similar sets of n and m members share p / (100 + p) of n + m or more. All
+    but one fewer than that many members therefore include a shared one,
+    whichever come first, as long as both sets use the same order.
     """
-    out = []
-    for top in bands.tops(len(members)):
-        differ = 2 * top * (100 - bands.percent) // (100 + bands.percent)
-        if not differ:
-            continue
-        spare = math.ceil(differ * bands.spare)
-        n = differ // 2 + 1 + spare
-        cell = ((members >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64) * PARTS
-        cell += (members & np.uint64(0xFFFFFF)).astype(np.int64) % PARTS
-        held = np.bincount(cell, minlength=n * PARTS).reshape(n, PARTS)
-        sums = np.zeros(n * PARTS, np.uint64)
-        np.add.at(sums, cell, mix(members))
-        sums = sums.reshape(n, PARTS)
-        rest, left = sums.sum(1, keepdims=True) - sums, held.sum(1, keepdims=True) - held
-        name = np.arange(n * PARTS, dtype=np.uint64).reshape(n, PARTS) + np.uint64(top << 24)
-        least = np.partition(left.min(1), spare)[spare]
-        out.append(mix(rest + mix(name))[left >= least])
-    return np.concatenate(out) if out else members[:0]
+    n, p = len(members), bands.percent
+    least = -(-n * p // 100)
+    if least == n == n * 100 // p:
+        return members[:0]
+    order = members[np.lexsort((members, common.count(members)))]
+    own, *following = bands.starts(n)
+    out = [mix(order[: n - least + 1] + mix(np.full(1, own, np.uint64)))]
+    for start in following:
+        # Sets of the next range are larger, so they must share more.
+        out.append(mix(order[: n + (-p * (n + start) // (100 + p)) + 1] + mix(np.full(1, start, np.uint64))))
+    return np.concatenate(out)
 
 
 def parity_sketch(members: np.ndarray) -> np.ndarray:
@@ -171,18 +197,17 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     an id are left out. Of rows that repeat an id with another text, each counts
     for the copies of its own text, and one of them for other links.
     """
-    bands = SizeBands(percent)
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), size))
             keys = np.array([[s.sum(), mix(s).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            lists = [_lists([make(s) for s in sets]) for make in (parity_sketch, outline, lambda s: signatures(s, bands))]
+            lists = [_lists([make(s) for s in sets]) for make in (parity_sketch, outline, lambda s: signatures(s, bands, common))]
             names = ["doc_id", "n_shingles", "key_a", "key_b", "sketch", "outline", "signatures"]
             yield pa.record_batch([batch.column(0), sizes, pa.array(keys[:, 0]), pa.array(keys[:, 1]), *lists], names)
 
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    bands, common = SizeBands(percent), common_grams(documents, size)
     columns = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<long>, outline array<long>, signatures array<long>"
     signed = saved(documents.mapInArrow(sign, columns), "signatures")
     keys = ["n_shingles", "key_a", "key_b"]
@@ -230,7 +255,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         rows = labelled(links)
         held, left = open_pairs(rows)
         # Pivots join near copies. Once a turn leaves more than half of the pairs, most are of unrelated documents.
-        if left <= PAIRS_PER_MEMBER * held or 2 * left > before:
+        if not left or turn and (left <= PAIRS_PER_MEMBER * held or 2 * left > before):
             break
         before = left
         # Another member is the pivot each time; a third of near copies may miss the first one.

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from panelspark.llm.components import connected_components
 from panelspark.llm.fingerprints import compare_with_edits
 from panelspark.llm.line_chunks import chunk_borders, remove_repeated_chunks, without_chunks
 from panelspark.llm.repeats import keep_first_of_repeats, without_repeats
-from panelspark.llm.shingle_join import SizeBands, keep_first_of_similar, signatures, similar_documents
+from panelspark.llm.shingle_join import SizeBands, common_grams, keep_first_of_similar, shingle_sets, signatures, similar_documents
 
 SCHEMA = "doc_id long, text string, sketch string, score double"
 
@@ -76,6 +77,17 @@ def test_only_similar_sets_share_signatures(percent):
     assert shared < 300
 
 
+def test_a_shared_passage_brings_no_documents_together(spark):
+    """Made-up texts of 30 words of their own around a passage of 60 that all of them hold."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = lambda k, part: " ".join(f"w{k}-{i}" for i in part)
+    texts = [f"{own(k, range(15))} {passage} {own(k, range(15, 30))}" for k in range(400)]
+    common = common_grams(frame(spark, dict(enumerate(texts))), 4)
+    assert len(common.grams) == 57 and common.counts.min() > 1
+    signed = np.concatenate([signatures(s, SizeBands(85), common) for s in shingle_sets(pa.array(texts), 4)])
+    assert len(signed) >= 400 and len(np.unique(signed)) == len(signed)
+
+
 def test_near_copies_keep_their_first(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = frame(spark, {5: text, 7: text + " end", 9: "other words stand here alone", 10: None})
