@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelspark.llm.components import connected_components
-from panelspark.llm.storage import saved
+from panelspark.llm.storage import passing, saved
 from panelspark.llm.text import LOWER, SpanHash, mix, text_chunks, words
 from panelspark.session import spread
 
@@ -209,18 +209,18 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     bands, common = SizeBands(percent), common_grams(documents, size)
     columns = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<long>, outline array<long>, signatures array<long>"
-    signed = saved(documents.mapInArrow(sign, columns), "signatures")
-    keys = ["n_shingles", "key_a", "key_b"]
-    classes = saved(signed.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")), "set-classes")
-    firsts = classes.select(F.col("first_id").alias("doc_id"))
-
-    group = Window.partitionBy("signature")
-    members = signed.select("doc_id", "signatures").join(firsts, "doc_id", "left_semi")
-    members = members.select("doc_id", F.explode("signatures").alias("signature"))
-    members = members.withColumn("_shared", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("_shared")
-    members = saved(members.select("signature", "doc_id").distinct(), "shared-signatures")
-    sketches = signed.select("doc_id", "n_shingles", "sketch", "outline").join(members.select("doc_id"), "doc_id", "left_semi")
-    sketches = saved(sketches.dropDuplicates(["doc_id"]), "sketches")
+    keys, group = ["n_shingles", "key_a", "key_b"], Window.partitionBy("signature")
+    with passing(documents.mapInArrow(sign, columns), "signatures") as signed:
+        sets = saved(signed.select("doc_id", *keys), "sets")
+        classes = saved(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")), "set-classes")
+        firsts = classes.select(F.col("first_id").alias("doc_id"))
+
+        members = signed.select("doc_id", "signatures").join(firsts, "doc_id", "left_semi")
+        members = members.select("doc_id", F.explode("signatures").alias("signature"))
+        members = members.withColumn("_shared", F.min("doc_id").over(group) < F.max("doc_id").over(group)).where("_shared")
+        members = saved(members.select("signature", "doc_id").distinct(), "shared-signatures")
+        sketches = signed.select("doc_id", "n_shingles", "sketch", "outline").join(members.select("doc_id"), "doc_id", "left_semi")
+        sketches = saved(sketches.dropDuplicates(["doc_id"]), "sketches")
 
     def allowed(differ: Column) -> Column:
         """Similar sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes."""
@@ -282,7 +282,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     names = connected_components(links).toDF("first_id", "_component")
     classes = classes.join(names, "first_id", "left").select(*keys, F.coalesce("_component", "first_id").alias("component_id"))
-    return signed.join(classes, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(classes, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first_of_similar(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +145,16 @@ def test_pipeline_removes_short_passages_of_over_50_words(spark):
     assert len(long) < 400 < len(short) and kept == texts | {2: "two  there"}
 
 
+def test_near_copies_leave_no_signatures_behind(spark):
+    """The signed sets take more room than all later tables together, and nothing reads them once near copies have met."""
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = set(os.listdir(folder))
+    found = similar_documents(frame(spark, sample_texts(3)))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "sketches" in left and "signatures" not in left
+    assert found.count() == len(sample_texts(3))
+
+
 @pytest.mark.parametrize("stage", ["drop_repeated_lines", "drop_repeated_passages"])
 def test_pipeline_drops_only_documents_it_emptied(spark, stage):
     passage = "\n".join(f"line {i} of a shared passage" for i in range(20))
@@ -169,6 +181,15 @@ def test_first_passage_stays_whole(spark):
     assert kept == {1: "start " + passage, 2: " finish", 3: None, 4: "é" * 10}
 
 
+def test_shortened_texts_are_moved_twice_at_most(spark):
+    """Once to compare surroundings and once to cut; replacement characters of the text itself stay."""
+    passage = " ".join(f"word{i}" for i in range(90))
+    docs = frame(spark, {1: "start " + passage, 2: passage + " fin\ufffdish", 3: "é" * 10})
+    kept = keep_first_of_repeats(docs)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "start " + passage, 2: " fin\ufffdish", 3: "é" * 10}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 2
+
+
 def test_repeated_lines_go_after_the_first_occurrence(spark):
     passage = "\n".join(f"shared line number {i}" for i in range(30))
     texts = {1: "first\n" + passage + "\nlast", 2: "one\ntwo\n" + passage + "\nother end", 3: None, 4: "", 5: "single line", 6: "single line"}
